@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import format_label, parse_ntz
@@ -21,7 +21,7 @@ from tidemark.plans.extract import DAILY_RUN, EXTRACT_BATCH, Landing, backup_tab
 from tidemark.plans.reports import avg_bill_by_tier, late_payment_report, rating_by_connection
 from tidemark.plans.snapshots import current_bills, current_customers, current_plans
 from tidemark.session import workspace
-from tidemark.sources.landing import read_history, write_delta, write_report
+from tidemark.sources.landing import count_report, read_history, write_delta, write_report
 from tidemark.sources.runlog import RunRecord
 from tidemark.sources.snapshot_store import SnapshotStore
 from tidemark.sources.tables import SOURCE_TABLES, read_table
@@ -34,10 +34,9 @@ RATING_HEADERS = {"connection_type": "Connection Type", "average_rating": "Avera
 
 
 def publish(df: DataFrame, root: str, name: str, label: str, headers: dict[str, str] | None = None) -> tuple[str, int]:
-    """Publish a report and return its path and row count (counted while writing)."""
-    stats = Observation(f"publish_{name}_{label}")
-    path = write_report(df.observe(stats, F.count(F.lit(1)).alias("rows")), root, name, label, headers=headers)
-    return path, int(stats.get["rows"])
+    """Publish a report and return its path and the row count read back from it."""
+    path = write_report(df, root, name, label, headers=headers)
+    return path, count_report(df.sparkSession, path)
 
 
 def store_snapshot(df: DataFrame, path: str) -> DataFrame:

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
+
+from tidemark.sources.paths import path_exists
 
 #: CSV options that keep values exactly: quotes are escaped by doubling, padding is
 #: not trimmed, an empty string stays distinct from null, and timestamps keep
@@ -64,6 +65,22 @@ def write_delta(
         writer.format(fmt).save(table_path(root, table))
 
 
+def batch_path(root: str, table: str, batch_id: str, batch_col: str = "batch_id") -> str:
+    return f"{table_path(root, table)}/{batch_col}={batch_id}"
+
+
+def count_batch(spark: SparkSession, root: str, table: str, batch_id: str, fmt: str = "parquet",
+                batch_col: str = "batch_id") -> int:
+    """Rows landed in one batch (0 when none was written); Parquet answers from footers."""
+    path = batch_path(root, table, batch_id, batch_col)
+    if not path_exists(spark, path):
+        return 0
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.options(**CSV_OPTIONS)
+    return reader.load(path).count()
+
+
 def history_schema(schema: StructType, batch_col: str = "batch_id") -> StructType:
     """``schema`` with the batch column last and typed as text."""
     fields = [f for f in schema.fields if f.name != batch_col]
@@ -86,15 +103,14 @@ def read_history(
     :class:`NoHistoryError` instead of returning zero rows.
     """
     path = table_path(root, table)
+    if not path_exists(spark, path):
+        raise NoHistoryError(f"no landed batch for table {table!r} under {path}")
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
     if schema is not None:
         reader = reader.schema(history_schema(schema, batch_col))
-    try:
-        df = reader.load(path)
-    except AnalysisException as exc:
-        raise NoHistoryError(f"no landed batch for table {table!r} under {path}") from exc
+    df = reader.load(path)
     if batches is not None:
         df = df.where(F.col(batch_col).isin(list(batches)))
     if df.isEmpty():
@@ -131,6 +147,13 @@ def write_report(
     return path
 
 
+def count_report(spark: SparkSession, path: str, fmt: str = "csv") -> int:
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.options(**CSV_OPTIONS)
+    return reader.load(path).count()
+
+
 def read_report(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "csv") -> DataFrame:
     """Read a published report back."""
     reader = spark.read.format(fmt)

@@ -13,7 +13,8 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tidemark.sources.paths import path_exists
 
 COMMIT_SCHEMA = "version bigint, covers_from string, covers_to string, row_count bigint"
 
@@ -32,10 +33,9 @@ class SnapshotStore:
         return f"{self.root}/_commits"
 
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits)
-        except AnalysisException:
+        if not path_exists(self.spark, self._commits):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits)
 
     def current(self) -> tuple[int, str | None, str | None] | None:
         """(version, first covered batch, last covered batch) of the newest commit."""
