@@ -17,9 +17,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.sources.paths import path_exists
 
-#: CSV options that keep values exactly: quotes are escaped by doubling, padding is
-#: not trimmed, an empty string stays distinct from null, and timestamps keep
-#: microseconds.
+#: CSV options for landed deltas that keep values exactly: quotes are escaped by
+#: doubling, padding is not trimmed, timestamps keep microseconds, and null is written
+#: as ``\N`` so that it stays distinct from an empty string (written as ``""``).
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -27,13 +27,15 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
 
+#: CSV options for published reports: as above, but a missing value is an empty field.
+REPORT_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": ""}
+
 
 class NoHistoryError(FileNotFoundError):
     """Raised when a table has no landed batch."""
@@ -141,7 +143,7 @@ def write_report(
     path = f"{root.rstrip('/')}/{name}/batch_id={label}"
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        writer.options(**REPORT_CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
     return path
@@ -150,7 +152,7 @@ def write_report(
 def count_report(spark: SparkSession, path: str, fmt: str = "csv") -> int:
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(**REPORT_CSV_OPTIONS)
     return reader.load(path).count()
 
 
@@ -158,7 +160,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType | None = None
     """Read a published report back."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(**REPORT_CSV_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
