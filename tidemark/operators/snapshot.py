@@ -49,6 +49,22 @@ def total_tiebreak(df: DataFrame, keys: Sequence[str], order_by: str, tiebreak:
     return [c for c in tiebreak if c in df.columns] + rest
 
 
+def prune_for(df: DataFrame, keys: Sequence[str], order_by: str, tiebreak: Sequence[str],
+              columns: Sequence[str]) -> DataFrame:
+    """Keep only what is needed to pick the same winners and return ``columns``.
+
+    The tie-break order runs over the remaining columns in schema order, so cutting
+    it after the last wanted column changes no winner's wanted values. Everything
+    after that cut is never read, which lets the scan skip it.
+    """
+    rest = total_tiebreak(df, keys, order_by, tiebreak)
+    wanted = set(columns)
+    last = max((i for i, c in enumerate(rest) if c in wanted), default=-1)
+    keep = list(dict.fromkeys([*keys, order_by, *[c for c in tiebreak if c in df.columns], *rest[: last + 1],
+                               *[c for c in columns if c in df.columns]]))
+    return df.select(*keep)
+
+
 def latest_per_key(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -56,6 +72,7 @@ def latest_per_key(
     tiebreak: Sequence[str] = ("batch_id",),
     nulls_win: bool = True,
     total: bool = True,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One whole row per key: the version with the greatest ``order_by``.
 
@@ -64,9 +81,12 @@ def latest_per_key(
     to the greatest ``tiebreak`` columns (the later batch by default), and with
     ``total`` any remaining tie is settled by the other columns (see
     :func:`total_tiebreak`). Null keys form one group. All columns are returned
-    unchanged.
+    unchanged, or only what :func:`prune_for` keeps when ``columns`` names the ones
+    a consumer needs.
     """
     keys = _as_list(keys)
+    if columns is not None:
+        df = prune_for(df, keys, order_by, tiebreak, columns)
     if total:
         tiebreak = total_tiebreak(df, keys, order_by, tiebreak)
     else:

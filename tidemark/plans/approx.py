@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.billing import is_late
 from tidemark.operators.aggregates import numeric_value
-from tidemark.operators.joins import broadcast_if_small, join_lookup, join_on_key
+from tidemark.operators.joins import join_lookup, join_on_key
+from tidemark.plans.reports import BILL_COLUMNS, CUSTOMER_COLUMNS
 from tidemark.plans.snapshots import current_bills, current_customers, current_plans
 from tidemark.sources.tables import read_table
 
@@ -38,7 +39,7 @@ def approx_late_customers_by_segment(bills: DataFrame, customers: DataFrame, rsd
 
 def bills_by_tier(bills: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
     """Current bills with the tier of their customer's current segment (inner joins)."""
-    tiers = broadcast_if_small(plans.select("tier"))
+    tiers = plans.select("tier")
     cust = join_lookup(customers.select("customer_id", "value_segment"), tiers, "value_segment", "tier")
     return join_on_key(bills.select("billing_id", "customer_id", "bill_amount"),
                        cust.select("customer_id", "tier"), "customer_id")
@@ -83,7 +84,7 @@ def sampled_avg_bill_by_tier(bills: DataFrame, customers: DataFrame, plans: Data
     sample = bills.where(draw < F.lit(int(fraction * buckets)))
     amount = numeric_value(bills, "bill_amount")
     per_customer = sample.groupBy("customer_id").agg(F.sum(amount).alias("s"), F.count(amount).alias("n"))
-    tiers = broadcast_if_small(plans.select("tier"))
+    tiers = plans.select("tier")
     cust = join_lookup(customers.select("customer_id", "value_segment"), tiers, "value_segment", "tier")
     joined = join_on_key(per_customer, cust.select("customer_id", "tier"), "customer_id")
     return (joined.where(F.col("tier").isNotNull()).groupBy("tier")
@@ -95,9 +96,9 @@ def sampled_avg_bill_by_tier(bills: DataFrame, customers: DataFrame, plans: Data
 
 
 def _bcp(spark: SparkSession, tables_dir: str):
-    return (current_bills(read_table(spark, tables_dir, "billing")),
-            current_customers(read_table(spark, tables_dir, "customer_information")),
-            current_plans(read_table(spark, tables_dir, "plans")))
+    return (current_bills(read_table(spark, tables_dir, "billing"), columns=BILL_COLUMNS),
+            current_customers(read_table(spark, tables_dir, "customer_information"), columns=CUSTOMER_COLUMNS),
+            current_plans(read_table(spark, tables_dir, "plans"), columns=()))
 
 
 def run_approx_late_customers_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def run_approx_bill_quantiles_by_tier(spark: SparkSession, tables_dir: str) -> D
 
 
 def run_approx_heavy_late_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return heavy_late_payers(current_bills(read_table(spark, tables_dir, "billing")))
+    return heavy_late_payers(current_bills(read_table(spark, tables_dir, "billing"), columns=BILL_COLUMNS))
 
 
 def run_sampled_avg_bill_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:

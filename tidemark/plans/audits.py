@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import canonical_text
 from tidemark.functions.time import change_time, label_time
 from tidemark.operators.aggregates import distinct_rows, distinct_with_copies
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.union import union_by_name
 from tidemark.plans.snapshots import _latest_sql, current_bills, current_customers
 from tidemark.sources.tables import KEYS, read_table
@@ -44,7 +43,7 @@ def orphan_ratings(ratings: DataFrame, customers: DataFrame) -> DataFrame:
 def segments_without_plan(customers: DataFrame, plans: DataFrame) -> DataFrame:
     """Current segments (null included) that equal no plan tier, with their customer counts."""
     seg = customers.groupBy("value_segment").agg(F.count(F.lit(1)).alias("customers"))
-    tiers = broadcast_if_small(plans.select("tier").distinct())
+    tiers = plans.select("tier").distinct()
     return seg.join(tiers, seg["value_segment"].eqNullSafe(tiers["tier"]), "left_anti").orderBy("value_segment")
 
 
@@ -155,10 +154,10 @@ def late_arrivals(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         batches = df.select("batch_id").distinct().withColumn("run_time", label_time("batch_id"))
         earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        # One row per batch of one table: a small list, checked before it is broadcast.
+        # One row per batch of one table: the run list, not the data, goes through this window.
         batches = batches.withColumn("threshold", F.max("run_time").over(earlier)).select("batch_id", "threshold")
         rows = df.select("batch_id", change_time().alias("change_time"))
-        joined = rows.join(broadcast_if_small(batches), "batch_id")
+        joined = rows.join(batches, "batch_id")
         late = F.coalesce(F.col("change_time") <= F.col("threshold"), F.lit(False))
         parts.append(joined.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.billing import is_late, on_time
 from tidemark.operators.aggregates import distinct_rows, numeric_value
-from tidemark.operators.joins import broadcast_if_small, join_lookup, join_on_key
+from tidemark.operators.joins import join_lookup, join_on_key
 from tidemark.operators.ordering import top_k
-from tidemark.plans.snapshots import current_bills, current_customers, current_plans, _latest_sql
+from tidemark.plans.snapshots import _latest_sql, current_bills, current_customers, current_devices, current_plans
 from tidemark.sources.tables import read_table
 
 
@@ -64,7 +64,7 @@ def bills_with_plans(bills: DataFrame, customers: DataFrame, plans: DataFrame) -
     """Every current bill with its customer's segment and the current plan of that tier."""
     b = bills.select("billing_id", "customer_id", "bill_amount")
     c = customers.select("customer_id", "value_segment")
-    p = broadcast_if_small(plans.select("tier", "plan_version", "monthly_fee"))
+    p = plans.select("tier", "plan_version", "monthly_fee")
     joined = join_lookup(join_on_key(b, c, "customer_id"), p, "value_segment", "tier")
     return joined.select("billing_id", "customer_id", "bill_amount", "value_segment", "tier",
                          "plan_version", "monthly_fee")
@@ -105,7 +105,7 @@ def avg_bill_by_tier(bills: DataFrame, customers: DataFrame, plans: DataFrame) -
 
 def _tier_totals(bills: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
     per_customer = _with_customer(bill_totals_by_customer(bills), customers, ["value_segment"])
-    tiers = broadcast_if_small(plans.select("tier"))
+    tiers = plans.select("tier")
     joined = join_lookup(per_customer, tiers, "value_segment", "tier").where(F.col("tier").isNotNull())
     return joined.groupBy("tier").agg(
         F.sum("bills").alias("bills"),
@@ -244,14 +244,21 @@ def rating_batch_with_both(ratings: DataFrame, customers: DataFrame) -> str | No
 # --- runners ----------------------------------------------------------------------
 
 
+#: Columns the billing reports read from each snapshot; the snapshots are pruned to
+#: them before the latest version is picked.
+BILL_COLUMNS = ("customer_id", "bill_amount", "due_date", "payment_date")
+CUSTOMER_COLUMNS = ("value_segment", "connection_type")
+PLAN_COLUMNS = ("plan_version", "monthly_fee")
+
+
 def _bills_customers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (current_bills(read_table(spark, tables_dir, "billing")),
-            current_customers(read_table(spark, tables_dir, "customer_information")))
+    return (current_bills(read_table(spark, tables_dir, "billing"), columns=BILL_COLUMNS),
+            current_customers(read_table(spark, tables_dir, "customer_information"), columns=CUSTOMER_COLUMNS))
 
 
 def _bcp(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     bills, customers = _bills_customers(spark, tables_dir)
-    return bills, customers, current_plans(read_table(spark, tables_dir, "plans"))
+    return bills, customers, current_plans(read_table(spark, tables_dir, "plans"), columns=PLAN_COLUMNS)
 
 
 def run_late_payment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,15 +286,16 @@ def run_customer_bill_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_monthly_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly_billing(current_bills(read_table(spark, tables_dir, "billing")))
+    return monthly_billing(current_bills(read_table(spark, tables_dir, "billing"), columns=BILL_COLUMNS))
 
 
 def run_on_time_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return on_time_flag(current_bills(read_table(spark, tables_dir, "billing")))
+    return on_time_flag(current_bills(read_table(spark, tables_dir, "billing"), columns=BILL_COLUMNS))
 
 
 def run_bills_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bills_with_customers(*_bills_customers(spark, tables_dir))
+    return bills_with_customers(current_bills(read_table(spark, tables_dir, "billing")),
+                                current_customers(read_table(spark, tables_dir, "customer_information")))
 
 
 def run_bills_with_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,27 +310,26 @@ def run_avg_rating_by_connection(spark: SparkSession, tables_dir: str, batch: st
     return avg_rating_by_connection(ratings, customers, batch)
 
 
+def _ratings_customers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (distinct_rows(read_table(spark, tables_dir, "customer_rating")),
+            current_customers(read_table(spark, tables_dir, "customer_information"), columns=CUSTOMER_COLUMNS))
+
+
 def run_avg_rating_by_connection_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return avg_rating_by_connection_full(read_table(spark, tables_dir, "customer_rating"),
-                                         read_table(spark, tables_dir, "customer_information"))
+    return rating_by_connection(*_ratings_customers(spark, tables_dir))
 
 
 def run_rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ratings = distinct_rows(read_table(spark, tables_dir, "customer_rating"))
-    customers = current_customers(read_table(spark, tables_dir, "customer_information"))
-    return rating_distribution(ratings, customers)
+    return rating_distribution(*_ratings_customers(spark, tables_dir))
 
 
 def run_rating_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ratings = distinct_rows(read_table(spark, tables_dir, "customer_rating"))
-    customers = current_customers(read_table(spark, tables_dir, "customer_information"))
-    return rating_by_segment(ratings, customers)
+    return rating_by_segment(*_ratings_customers(spark, tables_dir))
 
 
 def run_devices_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidemark.plans.snapshots import current_devices
-
-    return devices_by_brand(current_devices(read_table(spark, tables_dir, "device_information")))
+    devices = current_devices(read_table(spark, tables_dir, "device_information"), columns=("customer_id", "brand"))
+    return devices_by_brand(devices)
 
 
 # --- reference SQL (DuckDB, over views named like the tables) -----------------------

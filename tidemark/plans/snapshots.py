@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.snapshot import as_of, latest_per_key
 from tidemark.sources.tables import read_table
 
 
-def current_bills(billing: DataFrame, nulls_win: bool = True) -> DataFrame:
-    """Latest landed version per ``billing_id``."""
-    return latest_per_key(billing, "billing_id", nulls_win=nulls_win)
+def current_bills(billing: DataFrame, nulls_win: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
+    """Latest landed version per ``billing_id`` (only what ``columns`` needs, if given)."""
+    return latest_per_key(billing, "billing_id", nulls_win=nulls_win, columns=columns)
 
 
-def current_customers(customers: DataFrame, nulls_win: bool = True) -> DataFrame:
+def current_customers(customers: DataFrame, nulls_win: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest landed version per ``customer_id``."""
-    return latest_per_key(customers, "customer_id", nulls_win=nulls_win)
+    return latest_per_key(customers, "customer_id", nulls_win=nulls_win, columns=columns)
 
 
-def current_plans(plans: DataFrame, nulls_win: bool = True) -> DataFrame:
+def current_plans(plans: DataFrame, nulls_win: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest landed version per plan ``tier``."""
-    return latest_per_key(plans, "tier", nulls_win=nulls_win)
+    return latest_per_key(plans, "tier", nulls_win=nulls_win, columns=columns)
 
 
-def current_devices(devices: DataFrame, nulls_win: bool = True) -> DataFrame:
+def current_devices(devices: DataFrame, nulls_win: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest landed version per ``device_id``."""
-    return latest_per_key(devices, "device_id", nulls_win=nulls_win)
+    return latest_per_key(devices, "device_id", nulls_win=nulls_win, columns=columns)
 
 
 def bills_as_of(billing: DataFrame, batch: str) -> DataFrame:
