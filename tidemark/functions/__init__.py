@@ -7,6 +7,7 @@ from tidemark.functions.time import (
     batch_label,
     label_time,
     ntz,
+    parse_timestamp,
     to_local_time,
 )
 
@@ -18,6 +19,7 @@ __all__ = [
     "label_time",
     "ntz",
     "null_tokens_to_null",
+    "parse_timestamp",
     "on_time",
     "to_local_time",
 ]

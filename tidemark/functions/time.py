@@ -70,3 +70,23 @@ def to_local_time(col: str | Column, zone: str = MARK_ZONE, source_zone: str = "
 def change_time(created: str = "created_at", updated: str = "updated_at") -> Column:
     """The later of the non-null creation and update times; null when both are null."""
     return F.greatest(F.col(created), F.col(updated))
+
+
+def parse_timestamp(col: str | Column, strict: bool = True) -> Column:
+    """Parse timestamp text (``yyyy-MM-dd HH:mm:ss`` with an optional fraction) as NTZ.
+
+    Text with a UTC offset is read as that instant shown in the mark zone. With
+    ``strict`` a non-null text that cannot be parsed fails the query, whatever the
+    session's ANSI setting; otherwise it becomes null.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    pattern = r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|[+-]\d{2}:\d{2})?$"
+    wall = F.regexp_replace(F.regexp_extract(c, pattern, 1), "T", " ").try_cast("timestamp_ntz")
+    offset = F.regexp_extract(c, pattern, 3)
+    zone = F.when(offset == "Z", F.lit("UTC")).otherwise(offset)
+    parsed = F.when(offset == "", wall).otherwise(F.convert_timezone(zone, F.lit(MARK_ZONE), wall))
+    if not strict:
+        return parsed
+    return F.when(c.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("cannot parse timestamp: "), c)).cast("timestamp_ntz")
+                  ).otherwise(parsed)
