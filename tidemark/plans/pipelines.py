@@ -17,16 +17,22 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import format_label, parse_ntz
 from tidemark.operators.snapshot import as_of, latest_per_key, merge_snapshot
-from tidemark.plans.extract import DAILY_RUN, EXTRACT_BATCH, Landing, backup_tables, extracted_rows
+from tidemark.plans.extract import (
+    DAILY_RUN,
+    EXTRACT_BATCH,
+    Landing,
+    _mark_sql,
+    _window_sql,
+    backup_tables,
+    extracted_rows,
+)
 from tidemark.plans.reports import avg_bill_by_tier, late_payment_report, rating_by_connection
-from tidemark.plans.snapshots import current_bills, current_customers, current_plans
+from tidemark.plans.snapshots import _latest_sql, current_bills, current_customers, current_plans
 from tidemark.session import workspace
 from tidemark.sources.landing import count_report, read_history, write_delta, write_report
 from tidemark.sources.runlog import RunRecord
 from tidemark.sources.snapshot_store import SnapshotStore
 from tidemark.sources.tables import SOURCE_TABLES, read_table
-from tidemark.plans.extract import _mark_sql, _window_sql
-from tidemark.plans.snapshots import _latest_sql
 
 #: Display headers of the published reports.
 AVG_BILL_HEADERS = {"plan_tier": "Plan Tier", "average_bill_amount": "Average Bill Amount"}
