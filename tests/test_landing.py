@@ -63,3 +63,17 @@ def test_snapshot_store_versions(spark):
     assert (v0, v1) == (0, 1)
     assert store.read().count() == 5 and store.read(0).count() == 3
     assert store.current() == (1, "b1", "b2")
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_landing_every_batch_then_rewriting_one_gives_back_the_table(spark, fmt):
+    from tests.helpers import data_dir
+    from tidemark.sources.landing import write_batches
+
+    ratings = spark.read.parquet(f"{data_dir('sf0.001')}/customer_rating.parquet")
+    root = tempfile.mkdtemp(prefix="landing-")
+    write_batches(ratings, root, "customer_rating", fmt=fmt)
+    last = ratings.agg({"batch_id": "max"}).first()[0]
+    write_delta(ratings.where(f"batch_id = '{last}'").drop("batch_id"), root, "customer_rating", last, fmt=fmt)
+    back = read_history(spark, root, "customer_rating", schema=ratings.drop("batch_id").schema, fmt=fmt)
+    assert _bag(back.select(*ratings.columns)) == _bag(ratings)

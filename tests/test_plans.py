@@ -31,3 +31,10 @@ def test_reports_stay_in_the_jvm_and_aggregate_before_joining(spark):
     plan = _plan(df)
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "partial_count" in plan
+
+
+def test_report_scans_skip_columns_they_do_not_need(spark):
+    plan = _plan(reports.run_late_payment_report(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
+    billing_scan = [s for s in scans if "billing_id" in s]
+    assert billing_scan and all("notes" not in s and "currency" not in s for s in billing_scan)

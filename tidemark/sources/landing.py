@@ -67,6 +67,19 @@ def write_delta(
         writer.format(fmt).save(table_path(root, table))
 
 
+def write_batches(df: DataFrame, root: str, table: str, fmt: str = "parquet", batch_col: str = "batch_id") -> None:
+    """Land every batch present in ``df`` (by its ``batch_col``) in one job.
+
+    Each batch folder is replaced as a whole, so rerunning a backfill of some
+    batches leaves the others untouched.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col)
+    if fmt == "csv":
+        writer.options(**CSV_OPTIONS).csv(table_path(root, table))
+    else:
+        writer.format(fmt).save(table_path(root, table))
+
+
 def batch_path(root: str, table: str, batch_id: str, batch_col: str = "batch_id") -> str:
     return f"{table_path(root, table)}/{batch_col}={batch_id}"
 
