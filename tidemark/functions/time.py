@@ -90,3 +90,15 @@ def parse_timestamp(col: str | Column, strict: bool = True) -> Column:
     return F.when(c.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit("cannot parse timestamp: "), c)).cast("timestamp_ntz")
                   ).otherwise(parsed)
+
+
+def wall_micros(col: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall time, counted without any zone.
+
+    Differences of these values are exact elapsed wall-clock times, unaffected by the
+    session time zone or its daylight-saving gaps.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    instant = F.make_timestamp(F.year(c), F.month(c), F.day(c), F.hour(c), F.minute(c),
+                               F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
+    return F.unix_micros(instant)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import canonical_text
-from tidemark.functions.time import change_time, label_time
+from tidemark.functions.time import change_time, label_time, wall_micros
 from tidemark.operators.aggregates import distinct_rows, distinct_with_copies
 from tidemark.operators.union import union_by_name
 from tidemark.plans.snapshots import _latest_sql, current_bills, current_customers
@@ -165,6 +165,18 @@ def late_arrivals(tables: dict[str, DataFrame]) -> DataFrame:
     return union_by_name(parts)
 
 
+def landing_latency(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per (table, batch): rows with a change time, and the mean and greatest hours from
+    change to landing (the batch's run time)."""
+    parts = []
+    for name, df in tables.items():
+        lag = (wall_micros(label_time("batch_id")) - wall_micros(change_time())) / F.lit(3_600_000_000.0)
+        parts.append(df.where(change_time().isNotNull()).groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.avg(lag).alias("mean_hours"), F.max(lag).alias("max_hours"),
+        ).select(F.lit(name).alias("table_name"), "batch_id", "rows", "mean_hours", "max_hours"))
+    return union_by_name(parts)
+
+
 # --- runners ----------------------------------------------------------------------
 
 #: Day the overdue report is taken on: the first day after the landed year.
@@ -220,6 +232,11 @@ def run_batch_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_manifest({n: read_table(spark, tables_dir, n) for n in names})
 
 
+def run_landing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ("billing", "customer_information", "customer_rating", "device_information")
+    return landing_latency({n: read_table(spark, tables_dir, n) for n in names})
+
+
 def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = ("billing", "customer_information", "customer_rating", "device_information")
     return late_arrivals({n: read_table(spark, tables_dir, n) for n in names})
@@ -331,3 +348,12 @@ FROM {t} r JOIN (SELECT batch_id, MAX(strptime(batch_id, '%Y%m%d_%H%M%S')) OVER
                  FROM (SELECT DISTINCT batch_id FROM {t})) b ON r.batch_id = b.batch_id
 GROUP BY r.batch_id"""
     for t in ("billing", "customer_information", "customer_rating", "device_information"))
+
+LANDING_LATENCY_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, batch_id, COUNT(*) AS rows,
+       AVG(epoch_us(strptime(batch_id, '%Y%m%d_%H%M%S')) - epoch_us(GREATEST(created_at, updated_at))) / 3600000000.0
+         AS mean_hours,
+       MAX(epoch_us(strptime(batch_id, '%Y%m%d_%H%M%S')) - epoch_us(GREATEST(created_at, updated_at))) / 3600000000.0
+         AS max_hours
+FROM {t} WHERE GREATEST(created_at, updated_at) IS NOT NULL GROUP BY batch_id"""
+    for t in ("billing", "customer_information", "customer_rating", "device_information"))

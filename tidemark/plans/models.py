@@ -116,19 +116,24 @@ def late_payment_model(billing: DataFrame, customers: DataFrame, model_path: str
     return scored.select("billing_id", _positive_probability(scored).alias("late_probability"))
 
 
+def _month_start(col: str) -> F.Column:
+    """Midnight of the first day of the month, as a zone-free timestamp."""
+    return F.trunc(F.to_date(col), "month").cast("timestamp_ntz")
+
+
 def rating_features(ratings: DataFrame, customers: DataFrame, billing: DataFrame) -> DataFrame:
     """Per de-duplicated rating in 1..5: the customer's profile and billing record as of
     the start of the rating's month (versions updated earlier, or without a time)."""
     r = (distinct_rows(ratings).where(F.col("rating").between(1, 5))
          .select("rating_id", "customer_id", "rating", "created_at",
-                 F.date_trunc("month", "created_at").cast("timestamp_ntz").alias("month")))
+                 _month_start("created_at").alias("month")))
     # Billing record per customer and month of change, accumulated month by month.
     monthly = (billing.where(F.col("updated_at").isNotNull())
-               .groupBy("customer_id", F.date_trunc("month", "updated_at").cast("timestamp_ntz").alias("month"))
+               .groupBy("customer_id", _month_start("updated_at").alias("month"))
                .agg(F.count(F.lit(1)).alias("versions"), F.count_if(is_late()).alias("late_versions")))
     profile_events = (customers.select(
         "customer_id", "value_segment", "connection_type", "updated_at", "batch_id",
-        F.coalesce(F.add_months(F.date_trunc("month", "updated_at"), 1).cast("timestamp_ntz"),
+        F.coalesce(F.add_months(F.trunc(F.to_date("updated_at"), "month"), 1).cast("timestamp_ntz"),
                    F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("month")))
     profile_events = latest_per_key(profile_events, ["customer_id", "month"]).select(
         "customer_id", "month", "value_segment", "connection_type")

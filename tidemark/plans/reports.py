@@ -163,6 +163,28 @@ def monthly_billing(bills: DataFrame) -> DataFrame:
             .orderBy("due_month"))
 
 
+def outstanding_balance_by_customer(bills: DataFrame, customers: DataFrame, day) -> DataFrame:
+    """Per customer with unpaid current bills: how many, how much, and how much is overdue on ``day``.
+
+    Unpaid means no payment date; overdue means unpaid with a due date before ``day``.
+    Bills are reduced per customer before the join to the current customer.
+    """
+    d = F.lit(day.isoformat()).cast("date")
+    amount = numeric_value(bills, "bill_amount")
+    overdue = F.col("due_date").isNotNull() & (F.col("due_date") < d)
+    per_customer = (bills.where(F.col("payment_date").isNull() & F.col("customer_id").isNotNull())
+                    .groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("unpaid_bills"),
+                         F.sum(amount).alias("outstanding_amount"),
+                         F.count_if(overdue).alias("overdue_bills"),
+                         F.sum(F.when(overdue, amount)).alias("overdue_amount")))
+    return (join_on_key(per_customer, customers.select("customer_id", "value_segment", "connection_type"),
+                        "customer_id")
+            .select("customer_id", "value_segment", "connection_type", "unpaid_bills", "outstanding_amount",
+                    "overdue_bills", "overdue_amount")
+            .orderBy(F.col("outstanding_amount").desc_nulls_last(), "customer_id"))
+
+
 # --- rating reports ---------------------------------------------------------------
 
 
@@ -289,6 +311,16 @@ def run_monthly_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_billing(current_bills(read_table(spark, tables_dir, "billing"), columns=BILL_COLUMNS))
 
 
+#: Day the outstanding balances are taken on: the first day after the landed year.
+BALANCE_DAY = "2025-01-01"
+
+
+def run_outstanding_balance_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    import datetime as dt
+
+    return outstanding_balance_by_customer(*_bills_customers(spark, tables_dir), dt.date.fromisoformat(BALANCE_DAY))
+
+
 def run_on_time_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return on_time_flag(current_bills(read_table(spark, tables_dir, "billing"), columns=BILL_COLUMNS))
 
@@ -454,3 +486,13 @@ DEVICES_BY_BRAND_SQL = f"""
 SELECT brand, COUNT(*) AS devices, COUNT(DISTINCT customer_id) AS owners
 FROM ({_CD}) d WHERE brand IS NOT NULL GROUP BY brand ORDER BY brand
 """
+
+OUTSTANDING_BALANCE_BY_CUSTOMER_SQL = f"""
+SELECT b.customer_id, c.value_segment, c.connection_type, COUNT(*) AS unpaid_bills,
+       SUM(b.bill_amount) AS outstanding_amount,
+       COUNT(*) FILTER (WHERE b.due_date < DATE '{BALANCE_DAY}') AS overdue_bills,
+       SUM(b.bill_amount) FILTER (WHERE b.due_date < DATE '{BALANCE_DAY}') AS overdue_amount
+FROM ({_CB}) b JOIN ({_CC}) c ON b.customer_id IS NOT DISTINCT FROM c.customer_id
+WHERE b.payment_date IS NULL AND b.customer_id IS NOT NULL
+GROUP BY 1, 2, 3 ORDER BY outstanding_amount DESC NULLS LAST, customer_id
+"""
