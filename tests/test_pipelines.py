@@ -82,3 +82,26 @@ def test_a_failed_extract_publishes_nothing(spark):
     with pytest.raises(Exception):
         billing_reports_run(spark, sources, history, root, RUN)
     assert not os.path.exists(f"{root}/reports")
+
+
+def test_rating_reports_publish_once_both_deltas_have_landed(spark):
+    from tidemark.plans.extract import Landing, incremental_extract
+    from tidemark.plans.pipelines import publish_ready_rating_reports
+    from tidemark.streaming import await_batches
+
+    root = tempfile.mkdtemp(prefix="pipeline-")
+    sources = _sources(spark)
+    landing = Landing(spark, f"{root}/landing")
+    incremental_extract(landing, sources["customer_rating"], "customer_rating", RUN)
+    schemas = (sources["customer_rating"].schema, sources["customer_information"].schema)
+    assert publish_ready_rating_reports(landing, *schemas, f"{root}/reports") == []
+    with pytest.raises(TimeoutError):
+        await_batches(landing.log, ["customer_rating", "customer_information"], "20240201_043000",
+                      timeout_s=0.5, poll_s=0.1)
+    incremental_extract(landing, sources["customer_information"], "customer_information", RUN)
+    await_batches(landing.log, ["customer_rating", "customer_information"], "20240201_043000", timeout_s=1)
+    assert publish_ready_rating_reports(landing, *schemas, f"{root}/reports") == ["20240201_043000"]
+    assert publish_ready_rating_reports(landing, *schemas, f"{root}/reports") == []
+    published = _csv_rows(f"{root}/reports/customer_rating_analyses/batch_id=20240201_043000")
+    assert published[0] == "Connection Type,Average Rating"
+    assert sorted(published[1:]) == ["Postpaid,2.0", "Prepaid,4.0"]

@@ -137,6 +137,44 @@ def rating_reports_by_batch(ratings: DataFrame, customers: DataFrame) -> DataFra
             .orderBy("batch_id", "connection_type"))
 
 
+def publish_ready_rating_reports(
+    landing: Landing,
+    ratings_schema,
+    customers_schema,
+    root: str,
+    report: str = "customer_rating_analyses",
+) -> list[str]:
+    """Publish the rating report of every run whose rating and customer deltas have both
+    landed and that has no published report yet; returns the batches published.
+
+    Readiness and completion are read from the run log, so a batch is published once,
+    also across restarts; a run with only one of its deltas waits for the other.
+    """
+    log = landing.log.read()
+    written = log.where((F.col("kind") == "extract") & (F.col("status") == "written"))
+    both = (written.where(F.col("table_name") == "customer_rating").select("batch_id")
+            .intersect(written.where(F.col("table_name") == "customer_information").select("batch_id")))
+    done = log.where((F.col("kind") == "report") & (F.col("table_name") == report)).select("batch_id")
+    ready = sorted(r.batch_id for r in both.subtract(done).collect())
+    if not ready:
+        return []
+    bc = landing.batch_col
+    ratings = read_history(landing.spark, landing.root, "customer_rating", schema=ratings_schema, batches=ready,
+                           batch_col=bc)
+    customers = read_history(landing.spark, landing.root, "customer_information", schema=customers_schema,
+                             batches=ready, batch_col=bc)
+    for batch in ready:
+        r = ratings.where(F.col(bc) == batch).drop(bc).distinct()
+        c = current_customers(customers.where(F.col(bc) == batch).drop(bc))
+        path, rows = publish(rating_by_connection(r, c), root, report, batch, RATING_HEADERS)
+        landing.log.append(RunRecord(report, batch, None, landing_time(batch), rows, path, "published", "report"))
+    return ready
+
+
+def landing_time(batch: str) -> dt.datetime:
+    return dt.datetime.strptime(batch, "%Y%m%d_%H%M%S")
+
+
 def delta_sink(df: DataFrame, root: str, table: str, batch: str, fmt: str = "parquet") -> DataFrame:
     """Land ``df`` as ``batch`` (twice, as a rerun would) and read the history back."""
     for _ in range(2):
