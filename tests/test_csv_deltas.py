@@ -5,6 +5,7 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
 from tidemark.sources.csv_deltas import BadRecordsError, header_drift, load_csv_deltas, validate_deltas
@@ -123,3 +124,48 @@ def test_header_drift_and_validation(files):
     assert status["2.csv"][:3] == (3, 2, "bad")
     assert status["2.csv"][4] == ["remarks"]
     assert status["3.csv"][:3] == (0, 0, "empty")
+
+
+EXPECTED = {
+    "billing": ["billing_id", "customer_id", "bill_amount", "due_date", "payment_date", "created_at", "updated_at"],
+    "customer_information": ["customer_id", "value_segment", "connection_type", "customer_name", "created_at",
+                             "updated_at"],
+    "customer_rating": ["rating_id", "customer_id", "rating", "comment", "created_at", "updated_at"],
+}
+
+
+@pytest.mark.parametrize("tables", ["sf0.1", "odd"])
+def test_validation_matches_plain_python(spark, tables):
+    files_df = spark.read.parquet(f"{data_dir(tables)}/delta_files.parquet")
+    want = {}
+    for key, table, _, content in files_df.select("file_key", "table_name", "batch_label", "content").collect():
+        rows = [r for r in csv.reader(io.StringIO(content, newline="")) if r]
+        header, records = rows[0], rows[1:]
+        kinds = {c: k for c, k in TYPES[table].items() if c in EXPECTED[table]}
+        bad = 0
+        for rec in records:
+            if len(rec) != len(header):
+                bad += 1
+                continue
+            try:
+                [_value(v, kinds[c]) for c, v in zip(header, rec) if c in kinds]
+            except ValueError:
+                bad += 1
+        missing = sorted(set(EXPECTED[table]) - set(header))
+        extra = sorted(set(header) - set(EXPECTED[table]))
+        status = "empty" if not records else "bad" if bad else "drift" if missing or extra else "ok"
+        want[key] = (len(records), missing, extra, bad, status)
+    got = {r.file_key: (r.records, r.missing_columns, r.extra_columns, r.bad_records, r.status)
+           for r in validate_deltas(files_df).collect()}
+    assert got == want
+
+
+def test_single_file_scan_matches_plain_python(spark):
+    from tidemark.plans.csv_loads import delta_scan, first_billing_file
+
+    files_df = spark.read.parquet(f"{data_dir('sf0.1')}/delta_files.parquet")
+    key = first_billing_file(files_df)
+    files = [tuple(r) for r in files_df.where(F.col("file_key") == key)
+             .select("file_key", "table_name", "batch_label", "content").collect()]
+    want = sorted((r[:-2] for r in brute_force(files, "billing")), key=repr)
+    assert sorted((tuple(r) for r in delta_scan(files_df, key).collect()), key=repr) == want

@@ -52,3 +52,15 @@ def test_consecutive_windows_neither_overlap_nor_gap(spark):
     # a row exactly at the lower bound is excluded, one exactly at the upper bound included
     edge = spark.createDataFrame([(1, lo, None), (2, hi, None)], "id bigint, created_at timestamp_ntz, updated_at timestamp_ntz")
     assert [r.id for r in changed_since(edge, lo, hi).collect()] == [2]
+
+
+def test_last_segment_period_is_the_current_customer(spark):
+    from tests.helpers import data_dir
+    from tidemark.plans.history import customer_segment_history
+    from tidemark.plans.snapshots import current_customers
+
+    customers = spark.read.parquet(f"{data_dir('odd')}/customer_information.parquet")
+    last = {r.customer_id: (r.value_segment, r.connection_type)
+            for r in customer_segment_history(customers).where("is_current").collect()}
+    current = {r.customer_id: (r.value_segment, r.connection_type) for r in current_customers(customers).collect()}
+    assert last == current
