@@ -218,9 +218,16 @@ def run_rating_report_on_arrival(spark: SparkSession, tables_dir: str) -> DataFr
                                    read_table(spark, tables_dir, "customer_information"))
 
 
+def largest_batch(df: DataFrame) -> str | None:
+    """The batch with the most rows (the later one on a tie); one scalar to the driver."""
+    top = (df.groupBy("batch_id").count().orderBy(F.col("count").desc(), F.col("batch_id").desc())
+           .limit(1).collect())
+    return top[0].batch_id if top else None
+
+
 def run_delta_sink(spark: SparkSession, tables_dir: str, batch: str | None = None) -> DataFrame:
     ratings = read_table(spark, tables_dir, "customer_rating")
-    batch = batch or ratings.agg(F.max("batch_id")).first()[0]
+    batch = batch or largest_batch(ratings)
     return delta_sink(ratings.where(F.col("batch_id") == batch), workspace(spark, "delta_sink"),
                       "customer_rating", batch)
 
@@ -273,6 +280,9 @@ JOIN ({_latest_sql("customer_information", "customer_id")}) c ON b.customer_id I
 JOIN ({_latest_sql("plans", "tier")}) p ON c.value_segment IS NOT DISTINCT FROM p.tier
 """
 
-DELTA_SINK_SQL = "SELECT * FROM customer_rating WHERE batch_id = (SELECT MAX(batch_id) FROM customer_rating)"
+DELTA_SINK_SQL = """
+SELECT * FROM customer_rating
+WHERE batch_id = (SELECT batch_id FROM customer_rating GROUP BY batch_id ORDER BY COUNT(*) DESC, batch_id DESC LIMIT 1)
+"""
 
 SNAPSHOT_UPSERT_SQL = _latest_sql("billing", "billing_id", f" WHERE batch_id <= '{UPSERT_TO}'")
