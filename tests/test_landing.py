@@ -77,3 +77,16 @@ def test_landing_every_batch_then_rewriting_one_gives_back_the_table(spark, fmt)
     write_delta(ratings.where(f"batch_id = '{last}'").drop("batch_id"), root, "customer_rating", last, fmt=fmt)
     back = read_history(spark, root, "customer_rating", schema=ratings.drop("batch_id").schema, fmt=fmt)
     assert _bag(back.select(*ratings.columns)) == _bag(ratings)
+
+
+def test_a_failed_snapshot_commit_leaves_the_previous_version(spark):
+    from pyspark.sql import functions as F
+
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.commit(spark.range(4), None, "b1")
+    failing = spark.range(6).withColumn("x", F.when(F.col("id") == 5, F.raise_error(F.lit("merge failed"))))
+    with pytest.raises(Exception):
+        store.commit(failing, None, "b2")
+    assert store.current() == (0, None, "b1")
+    assert store.read().count() == 4
+    assert store.commit(spark.range(2), None, "b2") == 1
