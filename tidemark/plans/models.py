@@ -99,7 +99,6 @@ def bill_features(billing: DataFrame, customers: DataFrame, cutoff: dt.datetime
         "billing_id", "due_date", "payment_date", "value_segment", "connection_type",
         F.log1p(n.cast("double")).alias("log_history"),
         ((late + F.lit(0.2)) / (n + F.lit(1.0))).alias("late_rate"),
-        F.month("due_date").cast("double").alias("due_month"),
     )
 
 
@@ -128,8 +127,11 @@ def rating_features(ratings: DataFrame, customers: DataFrame, billing: DataFrame
          .select("rating_id", "customer_id", "rating", "created_at",
                  _month_start("created_at").alias("month")))
     # Billing record per customer and month of change, accumulated month by month.
+    # A bill version counts from the start of the month after its update, so a rating
+    # only sees versions updated before its own month began.
     monthly = (billing.where(F.col("updated_at").isNotNull())
-               .groupBy("customer_id", _month_start("updated_at").alias("month"))
+               .groupBy("customer_id", F.add_months(F.trunc(F.to_date("updated_at"), "month"), 1)
+                        .cast("timestamp_ntz").alias("month"))
                .agg(F.count(F.lit(1)).alias("versions"), F.count_if(is_late()).alias("late_versions")))
     profile_events = (customers.select(
         "customer_id", "value_segment", "connection_type", "updated_at", "batch_id",
@@ -141,16 +143,14 @@ def rating_features(ratings: DataFrame, customers: DataFrame, billing: DataFrame
     timeline = (keys.withColumn("is_key", F.lit(True))
                 .unionByName(monthly.withColumn("is_key", F.lit(False)), allowMissingColumns=True)
                 .unionByName(profile_events.withColumn("is_key", F.lit(False)), allowMissingColumns=True))
+    # Within a month, rating keys sort after the events effective from that month, so
+    # each key sees every billing version and profile that took effect by its month start.
     w = Window.partitionBy("customer_id").orderBy("month", F.col("is_key").asc())
-    past = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    # Keys sort after events of the same month, so billing changes strictly before the
-    # month start are summed (monthly rows carry their own month: use ``past`` only for
-    # billing rows of earlier months) and profiles effective at the month start apply.
     state = timeline.select(
         "customer_id", "month", "is_key",
-        F.sum(F.when(~F.col("is_key") & F.col("versions").isNotNull(), F.col("versions"))).over(past).alias("v"),
-        F.sum(F.when(~F.col("is_key") & F.col("versions").isNotNull(), F.col("late_versions"))).over(past).alias("lv"),
+        F.sum(F.when(~F.col("is_key"), F.col("versions"))).over(upto).alias("v"),
+        F.sum(F.when(~F.col("is_key"), F.col("late_versions"))).over(upto).alias("lv"),
         F.last("value_segment", ignorenulls=True).over(upto).alias("value_segment"),
         F.last("connection_type", ignorenulls=True).over(upto).alias("connection_type"),
     ).where("is_key")
