@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import batch_label, to_local_time
+from tidemark.functions.time import batch_label, format_label, to_local_time
 from tidemark.operators.watermarks import (
     control_table_check,
     watermark_lookup,
@@ -16,6 +16,8 @@ from tidemark.operators.watermarks import (
     watermark_upsert,
 )
 from tidemark.plans.extract import DAILY_RUN
+from tidemark.session import workspace
+from tidemark.sources.snapshot_store import SnapshotStore
 from tidemark.sources.tables import CONTROL_TABLE, SOURCE_TABLES, read_table
 
 
@@ -48,8 +50,14 @@ def run_watermark_status(spark: SparkSession, tables_dir: str,
 UPSERT_TABLES = ("billing", "customer_information", "device_information")
 
 
+def persist_marks(control: DataFrame, store: SnapshotStore, label: str) -> DataFrame:
+    """Commit a new control table as the next version of ``store`` and read it back."""
+    return store.read(store.commit(control, None, label))
+
+
 def run_watermark_upsert(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DAILY_RUN) -> DataFrame:
-    return watermark_upsert(read_table(spark, tables_dir, CONTROL_TABLE), [(t, run_ts) for t in UPSERT_TABLES])
+    updated = watermark_upsert(read_table(spark, tables_dir, CONTROL_TABLE), [(t, run_ts) for t in UPSERT_TABLES])
+    return persist_marks(updated, SnapshotStore(spark, workspace(spark, "watermark_upsert")), format_label(run_ts))
 
 
 def run_control_table_check(spark: SparkSession, tables_dir: str) -> DataFrame:
