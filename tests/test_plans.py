@@ -38,3 +38,24 @@ def test_report_scans_skip_columns_they_do_not_need(spark):
     scans = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     billing_scan = [s for s in scans if "billing_id" in s]
     assert billing_scan and all("notes" not in s and "currency" not in s for s in billing_scan)
+
+
+def test_the_hot_customer_partition_is_split_when_bills_join_by_shuffle(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = reports.run_bills_with_customers(spark, data_dir("sf0.1"))
+        df.collect()
+        plan = _plan(df)
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
