@@ -47,6 +47,7 @@ def test_the_hot_customer_partition_is_split_when_bills_join_by_shuffle(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+        "spark.sql.shuffle.partitions": "32",
     }
     old = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
