@@ -4,11 +4,13 @@ from tidemark.operators.aggregates import distinct_rows, distinct_with_copies, g
 from tidemark.operators.incremental import changed_since
 from tidemark.operators.joins import broadcast_if_small, join_lookup, join_on_key
 from tidemark.operators.ordering import sort_report, top_k
+from tidemark.operators.periods import attribute_periods
 from tidemark.operators.snapshot import as_of, latest_per_key, merge_snapshot
 from tidemark.operators.union import union_by_name
 
 __all__ = [
     "as_of",
+    "attribute_periods",
     "broadcast_if_small",
     "changed_since",
     "distinct_rows",

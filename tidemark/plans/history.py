@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.billing import is_late
-from tidemark.operators.snapshot import as_of, latest_per_key, total_tiebreak
+from tidemark.operators.periods import attribute_periods
+from tidemark.operators.snapshot import as_of, latest_per_key
 from tidemark.plans.reports import late_payment_report
 from tidemark.plans.snapshots import AUDIT_BATCH, _latest_sql, bills_as_of, version_order_sql
 from tidemark.sources.tables import read_table
@@ -51,25 +52,12 @@ def customer_segment_history(customers: DataFrame) -> DataFrame:
     Versions are ordered by update time (null last), then batch; consecutive
     versions with equal attributes (null equal to null) form one period.
     """
-    rest = total_tiebreak(customers, ["customer_id"], "updated_at", ["batch_id"])
-    order = [F.col("updated_at").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
-    w = Window.partitionBy("customer_id").orderBy(*order)
-    prev_seg = F.lag("value_segment").over(w)
-    prev_conn = F.lag("connection_type").over(w)
-    starts = F.when(F.row_number().over(w) == 1, 1).when(
-        F.col("value_segment").eqNullSafe(prev_seg) & F.col("connection_type").eqNullSafe(prev_conn), 0
-    ).otherwise(1)
-    marked = customers.select("customer_id", "value_segment", "connection_type", "updated_at", *rest).withColumn(
-        "__start", starts)
-    marked = marked.withColumn("seq", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    periods = marked.where(F.col("__start") == 1).select(
-        "customer_id", "seq", "value_segment", "connection_type", F.col("updated_at").alias("valid_from"))
-    pw = Window.partitionBy("customer_id").orderBy("seq")
-    return periods.select(
-        "customer_id", "seq", "value_segment", "connection_type", "valid_from",
-        F.lead("valid_from").over(pw).alias("valid_to"),
-        F.lead("seq").over(pw).isNull().alias("is_current"),
-    )
+    return attribute_periods(customers, "customer_id", ["value_segment", "connection_type"])
+
+
+def plan_fee_history(plans: DataFrame) -> DataFrame:
+    """Validity periods of each plan tier's monthly fee and data limit."""
+    return attribute_periods(plans, "tier", ["monthly_fee", "data_limit_gb"])
 
 
 def _state_changes(df: DataFrame, key: str) -> DataFrame:
@@ -180,6 +168,10 @@ def run_customer_segment_history(spark: SparkSession, tables_dir: str) -> DataFr
     return customer_segment_history(read_table(spark, tables_dir, "customer_information"))
 
 
+def run_plan_fee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan_fee_history(read_table(spark, tables_dir, "plans"))
+
+
 def run_replay_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_batches(read_table(spark, tables_dir, "billing"))
 
@@ -277,3 +269,21 @@ g AS (SELECT b.at_batch, b.customer_id, c.value_segment, c.connection_type, COUN
 SELECT bt.batch_id, COUNT(g.n) AS report_rows, COALESCE(SUM(g.n), 0) AS late_total
 FROM batches bt LEFT JOIN g ON g.at_batch = bt.batch_id GROUP BY bt.batch_id ORDER BY bt.batch_id
 """
+
+_PLAN_ORDER = ("updated_at ASC NULLS LAST, batch_id ASC NULLS FIRST, plan_version ASC NULLS FIRST, "
+               "monthly_fee ASC NULLS FIRST, data_limit_gb ASC NULLS FIRST, description ASC NULLS FIRST, "
+               "created_at ASC NULLS FIRST")
+
+PLAN_FEE_HISTORY_SQL = f"""
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY tier ORDER BY {_PLAN_ORDER}) AS rn,
+                  lag(monthly_fee) OVER (PARTITION BY tier ORDER BY {_PLAN_ORDER}) AS pf,
+                  lag(data_limit_gb) OVER (PARTITION BY tier ORDER BY {_PLAN_ORDER}) AS pl
+           FROM plans),
+s AS (SELECT *, CASE WHEN rn = 1 OR NOT (monthly_fee IS NOT DISTINCT FROM pf
+                                        AND data_limit_gb IS NOT DISTINCT FROM pl) THEN 1 ELSE 0 END AS st FROM o),
+q AS (SELECT *, SUM(st) OVER (PARTITION BY tier ORDER BY rn) AS seq FROM s)
+SELECT tier, CAST(seq AS INTEGER) AS seq, monthly_fee, data_limit_gb, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY tier ORDER BY seq) AS valid_to,
+       lead(seq) OVER (PARTITION BY tier ORDER BY seq) IS NULL AS is_current
+FROM q WHERE st = 1
+"""

@@ -185,6 +185,29 @@ def outstanding_balance_by_customer(bills: DataFrame, customers: DataFrame, day)
             .orderBy(F.col("outstanding_amount").desc_nulls_last(), "customer_id"))
 
 
+#: Payment delay classes of :func:`payment_delay_profile`, in display order.
+DELAY_CLASSES = ("on time", "1-7 days", "8-30 days", "over 30 days", "unpaid", "no due date")
+
+
+def delay_class() -> Column:
+    """How late a bill was paid: on time, 1-7, 8-30 or over 30 days late, unpaid, no due date."""
+    days = F.datediff(F.col("payment_date"), F.col("due_date"))
+    return (F.when(F.col("payment_date").isNull(), "unpaid").when(F.col("due_date").isNull(), "no due date")
+            .when(days <= 0, "on time").when(days <= 7, "1-7 days").when(days <= 30, "8-30 days")
+            .otherwise("over 30 days"))
+
+
+def payment_delay_profile(bills: DataFrame, customers: DataFrame) -> DataFrame:
+    """Current bills and their amounts per customer segment and payment delay class."""
+    amount = numeric_value(bills, "bill_amount")
+    per_customer = bills.groupBy("customer_id", delay_class().alias("delay")).agg(
+        F.count(F.lit(1)).alias("bills"), F.sum(amount).alias("amount"))
+    joined = _with_customer(per_customer, customers, ["value_segment"])
+    return (joined.where(F.col("value_segment").isNotNull()).groupBy("value_segment", "delay")
+            .agg(F.sum("bills").cast("bigint").alias("bills"), F.sum("amount").alias("amount"))
+            .orderBy("value_segment", "delay"))
+
+
 # --- rating reports ---------------------------------------------------------------
 
 
@@ -321,6 +344,10 @@ def run_outstanding_balance_by_customer(spark: SparkSession, tables_dir: str) ->
     return outstanding_balance_by_customer(*_bills_customers(spark, tables_dir), dt.date.fromisoformat(BALANCE_DAY))
 
 
+def run_payment_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payment_delay_profile(*_bills_customers(spark, tables_dir))
+
+
 def run_on_time_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return on_time_flag(current_bills(read_table(spark, tables_dir, "billing"), columns=BILL_COLUMNS))
 
@@ -496,3 +523,14 @@ FROM ({_CB}) b JOIN ({_CC}) c ON b.customer_id IS NOT DISTINCT FROM c.customer_i
 WHERE b.payment_date IS NULL AND b.customer_id IS NOT NULL
 GROUP BY 1, 2, 3 ORDER BY outstanding_amount DESC NULLS LAST, customer_id
 """
+
+PAYMENT_DELAY_PROFILE_SQL = f"""
+SELECT c.value_segment,
+       CASE WHEN b.payment_date IS NULL THEN 'unpaid' WHEN b.due_date IS NULL THEN 'no due date'
+            WHEN b.payment_date - b.due_date <= 0 THEN 'on time' WHEN b.payment_date - b.due_date <= 7 THEN '1-7 days'
+            WHEN b.payment_date - b.due_date <= 30 THEN '8-30 days' ELSE 'over 30 days' END AS delay,
+       COUNT(*) AS bills, SUM(b.bill_amount) AS amount
+FROM ({_CB}) b JOIN ({_CC}) c ON b.customer_id IS NOT DISTINCT FROM c.customer_id
+WHERE c.value_segment IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
