@@ -11,6 +11,7 @@ failed run publishes nothing and moves no mark past data it did not land.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,16 +74,25 @@ def billing_reports_run(
     for t in ("billing", "customer_information", "plans"):
         delta = extracted_rows(landing, sources[t], results[t]).drop(EXTRACT_BATCH)
         full[t] = history[t].unionByName(delta)
-    bills = store_snapshot(current_bills(full["billing"]), f"{root}/snapshots/billing/{label}")
-    customers = store_snapshot(current_customers(full["customer_information"]),
-                               f"{root}/snapshots/customer_information/{label}")
-    plans = store_snapshot(current_plans(full["plans"]), f"{root}/snapshots/plans/{label}")
+    snapshot_jobs = {
+        "billing": current_bills(full["billing"]),
+        "customer_information": current_customers(full["customer_information"]),
+        "plans": current_plans(full["plans"]),
+    }
+    # The three snapshots, and then the two reports, are independent Spark jobs; they
+    # run side by side so a cluster is not left idle between them.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        stored = {t: pool.submit(store_snapshot, df, f"{root}/snapshots/{t}/{label}") for t, df in snapshot_jobs.items()}
+        bills, customers, plans = (stored[t].result() for t in ("billing", "customer_information", "plans"))
+        reports = (
+            ("late_payment_analyses", late_payment_report(bills, customers), None),
+            ("billing_amount_analysis", avg_bill_by_tier(bills, customers, plans), AVG_BILL_HEADERS),
+        )
+        futures = [(name, pool.submit(publish, report, f"{root}/reports", name, label, headers))
+                   for name, report, headers in reports]
+        results = [(name, fut.result()) for name, fut in futures]
     published = []
-    for name, report, headers in (
-        ("late_payment_analyses", late_payment_report(bills, customers), None),
-        ("billing_amount_analysis", avg_bill_by_tier(bills, customers, plans), AVG_BILL_HEADERS),
-    ):
-        path, rows = publish(report, f"{root}/reports", name, label, headers)
+    for name, (path, rows) in results:
         landing.log.append(RunRecord(name, label, None, run_ts, rows, path, "published", "report"))
         published.append((name, label, rows))
     return spark.createDataFrame(published, "report string, batch_label string, row_count bigint")
