@@ -5,6 +5,8 @@ import datetime as dt
 import io
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
@@ -169,3 +171,40 @@ def test_single_file_scan_matches_plain_python(spark):
              .select("file_key", "table_name", "batch_label", "content").collect()]
     want = sorted((r[:-2] for r in brute_force(files, "billing")), key=repr)
     assert sorted((tuple(r) for r in delta_scan(files_df, key).collect()), key=repr) == want
+
+
+# Generated rating rows (made up for the test) written as CSV with a shuffled header.
+_text = st.text(st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\x00"), max_size=12)
+_rows = st.lists(st.tuples(st.integers(1, 10**12), st.one_of(st.none(), st.integers(1, 10**12)),
+                           st.one_of(st.none(), st.integers(0, 10)), st.one_of(st.none(), _text),
+                           st.datetimes(dt.datetime(2000, 1, 1), dt.datetime(2030, 1, 1))),
+                 min_size=0, max_size=8)
+
+
+@settings(max_examples=10, deadline=None)
+@given(_rows, st.permutations(["rating_id", "customer_id", "rating", "comment", "created_at"]))
+def test_generated_files_round_trip(spark, rows, header):
+    def cell(name, value):
+        if value is None:
+            return "NA"
+        if name == "created_at":
+            return value.isoformat(sep=" ")
+        return str(value)
+
+    out = io.StringIO()
+    writer = csv.writer(out, lineterminator="\n")
+    writer.writerow(header)
+    names = ["rating_id", "customer_id", "rating", "comment", "created_at"]
+    for row in rows:
+        values = dict(zip(names, row))
+        writer.writerow([cell(n, values[n]) for n in header])
+    files = spark.createDataFrame([("k.csv", "customer_rating", "2024-01-01_00-00-00", out.getvalue())],
+                                  "file_key string, table_name string, batch_label string, content string")
+    good, bad = load_csv_deltas(files, "customer_rating")
+    want = []
+    for r in rows:
+        comment = None if r[3] in NULLS else r[3]
+        want.append((r[0], r[1], r[2], comment, r[4]))
+    got = [(g.rating_id, g.customer_id, g.rating, g.comment, g.created_at) for g in good.collect()]
+    assert bad.count() == 0
+    assert sorted(got, key=repr) == sorted(want, key=repr)

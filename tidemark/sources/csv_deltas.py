@@ -86,7 +86,10 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["record_no"].append(i)
                 out["header"].append(header)
                 out["fields"].append(rec)
-        yield pd.DataFrame(out)
+        # A batch of header-only files has no records; an empty frame cannot carry the
+        # list columns through Arrow, so such a batch yields nothing.
+        if out["file_key"]:
+            yield pd.DataFrame(out)
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
