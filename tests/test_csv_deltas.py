@@ -208,3 +208,11 @@ def test_generated_files_round_trip(spark, rows, header):
     got = [(g.rating_id, g.customer_id, g.rating, g.comment, g.created_at) for g in good.collect()]
     assert bad.count() == 0
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_byte_order_mark_before_the_header_is_ignored(spark):
+    content = "﻿billing_id,customer_id\n7,8\n"
+    files = spark.createDataFrame([("bom.csv", "billing", "2024-01-01_00-00-00", content)],
+                                  "file_key string, table_name string, batch_label string, content string")
+    good, _ = load_csv_deltas(files, "billing")
+    assert [(r.billing_id, r.customer_id) for r in good.collect()] == [(7, 8)]

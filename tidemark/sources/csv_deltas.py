@@ -78,7 +78,7 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = _split(content or "")
             if not rows:
                 continue
-            header = rows[0]
+            header = [rows[0][0].lstrip("\ufeff"), *rows[0][1:]]
             for i, rec in enumerate(rows[1:], start=1):
                 out["file_key"].append(key)
                 out["table_name"].append(table)

@@ -52,3 +52,32 @@ def scan_source(
     if since is not None:
         df = changed_since(df, since, until)
     return df
+
+
+def jdbc_bounds(spark: SparkSession, spec: Mapping[str, str], column: str) -> tuple[int, int] | None:
+    """Least and greatest value of a numeric column, asked of the database itself.
+
+    Used to split a JDBC read into ``numPartitions`` slices without hand-set bounds;
+    the database answers one small aggregate query. ``None`` for an empty table.
+    """
+    table = validate_identifier(spec["dbtable"])
+    validate_identifier(column)
+    options = {k: v for k, v in spec.items() if k not in ("format", "dbtable", "partitionColumn", "lowerBound",
+                                                          "upperBound", "numPartitions")}
+    query = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
+    row = spark.read.format("jdbc").options(**options).option("query", query).load().first()
+    if row is None or row.lo is None:
+        return None
+    return int(row.lo), int(row.hi)
+
+
+def partitioned_jdbc_spec(spark: SparkSession, spec: Mapping[str, str], column: str,
+                          partitions: int) -> dict[str, str]:
+    """``spec`` with ``partitionColumn``, bounds and ``numPartitions`` filled in."""
+    bounds = jdbc_bounds(spark, spec, column)
+    out = dict(spec)
+    if bounds is None:
+        return out
+    out.update(partitionColumn=column, lowerBound=str(bounds[0]), upperBound=str(bounds[1] + 1),
+               numPartitions=str(max(1, partitions)))
+    return out
