@@ -211,7 +211,7 @@ def test_generated_files_round_trip(spark, rows, header):
 
 
 def test_byte_order_mark_before_the_header_is_ignored(spark):
-    content = "﻿billing_id,customer_id\n7,8\n"
+    content = "\ufeffbilling_id,customer_id\n7,8\n"
     files = spark.createDataFrame([("bom.csv", "billing", "2024-01-01_00-00-00", content)],
                                   "file_key string, table_name string, batch_label string, content string")
     good, _ = load_csv_deltas(files, "billing")
