@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.billing import is_late
 from tidemark.operators.periods import attribute_periods
-from tidemark.operators.snapshot import as_of, latest_per_key
+from tidemark.operators.snapshot import as_of, latest_per_key, prune_for
 from tidemark.plans.reports import late_payment_report
 from tidemark.plans.snapshots import AUDIT_BATCH, _latest_sql, bills_as_of, version_order_sql
 from tidemark.sources.tables import read_table
@@ -108,18 +108,19 @@ def _running_totals(batches: DataFrame, per_batch: DataFrame, running: dict[str,
 
 def late_payment_backfill(billing: DataFrame, customers: DataFrame) -> DataFrame:
     """Per batch of either table: the late-payment report's row count and total after it."""
-    bills = _state_changes(billing.select("billing_id", "customer_id", "payment_date", "due_date", "updated_at",
-                                          "batch_id", *[c for c in billing.columns if c not in (
-                                              "billing_id", "customer_id", "payment_date", "due_date",
-                                              "updated_at", "batch_id")])
-                           .withColumn("__late", is_late().cast("int")), "billing_id")
+    # Only the columns the report reads (and those ranked before them) take part.
+    bill_cols = prune_for(billing, ["billing_id", "batch_id"], "updated_at", ("batch_id",),
+                          ["customer_id", "payment_date", "due_date"])
+    bills = _state_changes(bill_cols.withColumn("__late", is_late().cast("int")), "billing_id")
     # Each bill state change moves its late flag from the old owner to the new one.
     add = bills.select("customer_id", "batch_id", F.col("__late").alias("late_delta"))
     remove = bills.where(~F.col("__first")).select(
         F.col("__prev.customer_id").alias("customer_id"), "batch_id", (-F.col("__prev.__late")).alias("late_delta"))
     late_events = (add.unionByName(remove).where(F.col("customer_id").isNotNull() & (F.col("late_delta") != 0))
                    .groupBy("customer_id", "batch_id").agg(F.sum("late_delta").alias("late_delta")))
-    cust = _state_changes(customers, "customer_id").where(F.col("customer_id").isNotNull()).select(
+    cust_cols = prune_for(customers, ["customer_id", "batch_id"], "updated_at", ("batch_id",),
+                          ["value_segment", "connection_type"])
+    cust = _state_changes(cust_cols, "customer_id").where(F.col("customer_id").isNotNull()).select(
         "customer_id", "batch_id",
         (F.col("value_segment").isNotNull() & F.col("connection_type").isNotNull()).alias("valid"))
     events = (late_events.withColumn("valid", F.lit(None).cast("boolean"))
