@@ -58,17 +58,17 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def _sort_key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
 def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     if ordered:
         for g, w in zip(got, want):
             assert len(g) == len(w) and all(_close(x, y) for x, y in zip(g, w)), f"{g} != {w}"
         return
-    cg, cw = Counter(got), Counter(want)
-    if cg == cw:
+    if Counter(got) == Counter(want):
         return
-    def key(r):
-        return tuple((x is None, str(x)) for x in r)
-
-    for g, w in zip(sorted(got, key=key), sorted(want, key=key)):
+    for g, w in zip(sorted(got, key=_sort_key), sorted(want, key=_sort_key)):
         assert len(g) == len(w) and all(_close(x, y) for x, y in zip(g, w)), f"{g} != {w}"
