@@ -5,6 +5,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tidemark.operators.incremental import changed_since
 from tidemark.operators.snapshot import latest_per_key, merge_snapshot
@@ -64,3 +65,21 @@ def test_last_segment_period_is_the_current_customer(spark):
             for r in customer_segment_history(customers).where("is_current").collect()}
     current = {r.customer_id: (r.value_segment, r.connection_type) for r in current_customers(customers).collect()}
     assert last == current
+
+
+def test_a_resumed_replay_equals_the_one_pass_replay(spark):
+    import tempfile
+
+    from tests.helpers import data_dir
+    from tidemark.plans.history import replay_batches, resume_replay
+    from tidemark.sources.snapshot_store import SnapshotStore
+
+    billing = spark.read.parquet(f"{data_dir('sf0.001')}/billing.parquet")
+    labels = sorted(r[0] for r in billing.select("batch_id").distinct().collect())
+    root = tempfile.mkdtemp(prefix="replay-")
+    store = SnapshotStore(spark, f"{root}/state")
+    # Stop after the first half of the batches, then resume with the rest.
+    resume_replay(billing.where(F.col("batch_id") <= labels[len(labels) // 2]), store, f"{root}/rows")
+    resumed = resume_replay(billing, store, f"{root}/rows")
+    assert [tuple(r) for r in resumed.collect()] == [tuple(r) for r in replay_batches(billing).collect()]
+    assert resume_replay(billing, store, f"{root}/rows").count() == len(labels)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.billing import is_late
 from tidemark.operators.periods import attribute_periods
-from tidemark.operators.snapshot import as_of, latest_per_key, prune_for
+from tidemark.operators.snapshot import as_of, latest_per_key, merge_snapshot, prune_for
 from tidemark.plans.reports import late_payment_report
 from tidemark.plans.snapshots import AUDIT_BATCH, _latest_sql, bills_as_of, version_order_sql
 from tidemark.sources.tables import read_table
@@ -94,6 +94,48 @@ def replay_batches(billing: DataFrame) -> DataFrame:
     return totals.select("batch_id", "bills", "changed", "late_bills")
 
 
+def resume_replay(billing: DataFrame, store, results_path: str) -> DataFrame:
+    """Apply the batches landed after the last applied one and append their rows.
+
+    ``store`` (a :class:`~tidemark.sources.snapshot_store.SnapshotStore`) keeps the
+    bill state after the last applied batch; ``results_path`` keeps one row per
+    applied batch, as :func:`replay_batches` gives. Only newer batches are read, their
+    changes are found against the stored state, and running totals continue from the
+    last stored row, so a stopped replay resumes where it ended. Returns every row so
+    far, in batch order.
+    """
+    from tidemark.sources.paths import path_exists
+
+    spark = billing.sparkSession
+    head = store.current()
+    last = head[2] if head else None
+    new_rows = billing.where(F.col("batch_id") > last) if last else billing
+    batches = new_rows.select("batch_id").distinct()
+    if batches.isEmpty():
+        return spark.read.parquet(results_path).orderBy("batch_id")
+    prior = (spark.read.parquet(results_path).orderBy(F.col("batch_id").desc()).limit(1).collect()
+             if path_exists(spark, results_path) else [])
+    base_bills, base_late = (prior[0].bills, prior[0].late_bills) if prior else (0, 0)
+    state = store.read(head[0]).select(*billing.columns) if head else billing.limit(0)
+    changes = _state_changes(state.unionByName(new_rows).withColumn("__late", is_late().cast("int")), "billing_id")
+    changes = changes.where(F.col("batch_id") > last) if last else changes
+    prev_late = F.coalesce(F.col("__prev.__late"), F.lit(0))
+    changed = F.col("__first") | ~F.col("__content").eqNullSafe(F.col("__prev"))
+    per_batch = changes.groupBy("batch_id").agg(
+        F.count_if(F.col("__first")).alias("new_keys"),
+        F.count_if(changed).alias("changed"),
+        F.sum(F.col("__late") - prev_late).alias("late_delta"),
+    )
+    totals = _running_totals(batches, per_batch, {"bills": "new_keys", "late_bills": "late_delta"}, ["changed"])
+    rows = totals.select("batch_id", (F.col("bills") + F.lit(base_bills)).cast("bigint").alias("bills"), "changed",
+                         (F.col("late_bills") + F.lit(base_late)).cast("bigint").alias("late_bills"))
+    rows.write.mode("append").parquet(results_path)
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    store.commit(merge_snapshot(state, new_rows, "billing_id") if head else latest_per_key(new_rows, "billing_id"),
+                 head[1] if head else None, newest)
+    return spark.read.parquet(results_path).orderBy("batch_id")
+
+
 def _running_totals(batches: DataFrame, per_batch: DataFrame, running: dict[str, str], plain: list[str]) -> DataFrame:
     # One row per batch label: the list of runs, not the data, goes through this window.
     timeline = batches.join(per_batch, "batch_id", "left").na.fill(0, subset=list(running.values()) + plain)
