@@ -83,3 +83,20 @@ def test_a_resumed_replay_equals_the_one_pass_replay(spark):
     resumed = resume_replay(billing, store, f"{root}/rows")
     assert [tuple(r) for r in resumed.collect()] == [tuple(r) for r in replay_batches(billing).collect()]
     assert resume_replay(billing, store, f"{root}/rows").count() == len(labels)
+
+
+def test_a_replay_step_repeated_after_a_crash_adds_no_rows(spark):
+    import tempfile
+
+    from tests.helpers import data_dir
+    from tidemark.plans.history import replay_batches, resume_replay
+    from tidemark.sources.snapshot_store import SnapshotStore
+
+    billing = spark.read.parquet(f"{data_dir('sf0.001')}/billing.parquet")
+    root = tempfile.mkdtemp(prefix="replay-")
+    first_half = billing.where("batch_id <= '20240630_235959'")
+    resume_replay(first_half, SnapshotStore(spark, f"{root}/state"), f"{root}/rows")
+    # The state of that step was lost (as if the run died before committing it): redo it.
+    resume_replay(first_half, SnapshotStore(spark, f"{root}/state-lost"), f"{root}/rows")
+    out = resume_replay(billing, SnapshotStore(spark, f"{root}/state"), f"{root}/rows")
+    assert [tuple(r) for r in out.collect()] == [tuple(r) for r in replay_batches(billing).collect()]

@@ -99,7 +99,7 @@ def resume_replay(billing: DataFrame, store, results_path: str) -> DataFrame:
 
     ``store`` (a :class:`~tidemark.sources.snapshot_store.SnapshotStore`) keeps the
     bill state after the last applied batch; ``results_path`` keeps one row per
-    applied batch, as :func:`replay_batches` gives. Only newer batches are read, their
+    applied batch, as :func:`replay_batches` gives, in one folder per resumed step. Only newer batches are read, their
     changes are found against the stored state, and running totals continue from the
     last stored row, so a stopped replay resumes where it ended. Returns every row so
     far, in batch order.
@@ -110,11 +110,14 @@ def resume_replay(billing: DataFrame, store, results_path: str) -> DataFrame:
     head = store.current()
     last = head[2] if head else None
     new_rows = billing.where(F.col("batch_id") > last) if last else billing
+    def applied() -> DataFrame:
+        return spark.read.parquet(results_path).drop("upto").orderBy("batch_id")
+
     batches = new_rows.select("batch_id").distinct()
     if batches.isEmpty():
-        return spark.read.parquet(results_path).orderBy("batch_id")
-    prior = (spark.read.parquet(results_path).orderBy(F.col("batch_id").desc()).limit(1).collect()
-             if path_exists(spark, results_path) else [])
+        return applied()
+    prior = (applied().where(F.col("batch_id") <= last).orderBy(F.col("batch_id").desc()).limit(1).collect()
+             if last and path_exists(spark, results_path) else [])
     base_bills, base_late = (prior[0].bills, prior[0].late_bills) if prior else (0, 0)
     state = store.read(head[0]).select(*billing.columns) if head else billing.limit(0)
     changes = _state_changes(state.unionByName(new_rows).withColumn("__late", is_late().cast("int")), "billing_id")
@@ -129,11 +132,14 @@ def resume_replay(billing: DataFrame, store, results_path: str) -> DataFrame:
     totals = _running_totals(batches, per_batch, {"bills": "new_keys", "late_bills": "late_delta"}, ["changed"])
     rows = totals.select("batch_id", (F.col("bills") + F.lit(base_bills)).cast("bigint").alias("bills"), "changed",
                          (F.col("late_bills") + F.lit(base_late)).cast("bigint").alias("late_bills"))
-    rows.write.mode("append").parquet(results_path)
     newest = batches.agg(F.max("batch_id")).first()[0]
+    # Rows go to a folder named by the newest batch they cover and the state is
+    # committed after them: a crash in between is repaired by rerunning, which
+    # rewrites the same folder.
+    rows.write.mode("overwrite").parquet(f"{results_path}/upto={newest}")
     store.commit(merge_snapshot(state, new_rows, "billing_id") if head else latest_per_key(new_rows, "billing_id"),
                  head[1] if head else None, newest)
-    return spark.read.parquet(results_path).orderBy("batch_id")
+    return applied()
 
 
 def _running_totals(batches: DataFrame, per_batch: DataFrame, running: dict[str, str], plain: list[str]) -> DataFrame:
