@@ -30,6 +30,16 @@ def orphan_bills(bills: DataFrame, customers: DataFrame) -> DataFrame:
     return null_customer.unionByName(unknown)
 
 
+def orphan_devices(devices: DataFrame, customers: DataFrame) -> DataFrame:
+    """Current devices whose owner is null or appears in no customer row."""
+    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    d = devices.select("device_id", "customer_id", "brand")
+    null_owner = d.where(F.col("customer_id").isNull()).withColumn("reason", F.lit("null customer"))
+    unknown = (d.where(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_anti")
+               .select("device_id", "customer_id", "brand").withColumn("reason", F.lit("unknown customer")))
+    return null_owner.unionByName(unknown)
+
+
 def orphan_ratings(ratings: DataFrame, customers: DataFrame) -> DataFrame:
     """De-duplicated ratings that cannot join a customer, counted by cause."""
     r = distinct_rows(ratings).select("customer_id")
@@ -188,6 +198,14 @@ def run_orphan_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
                         read_table(spark, tables_dir, "customer_information"))
 
 
+def run_orphan_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidemark.plans.snapshots import current_devices
+
+    return orphan_devices(current_devices(read_table(spark, tables_dir, "device_information"),
+                                          columns=("customer_id", "brand")),
+                          read_table(spark, tables_dir, "customer_information"))
+
+
 def run_orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_ratings(read_table(spark, tables_dir, "customer_rating"),
                           read_table(spark, tables_dir, "customer_information"))
@@ -257,6 +275,14 @@ WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM custome
                                                  WHERE customer_id IS NOT NULL)
 """
 
+ORPHAN_DEVICES_SQL = f"""
+SELECT device_id, customer_id, brand,
+       CASE WHEN customer_id IS NULL THEN 'null customer' ELSE 'unknown customer' END AS reason
+FROM ({_latest_sql("device_information", "device_id")}) d
+WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customer_information
+                                                 WHERE customer_id IS NOT NULL)
+"""
+
 ORPHAN_RATINGS_SQL = f"""
 SELECT CASE WHEN customer_id IS NULL THEN 'null customer' ELSE 'unknown customer' END AS reason,
        COUNT(*) AS ratings
