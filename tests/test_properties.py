@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -100,3 +101,20 @@ def test_a_replay_step_repeated_after_a_crash_adds_no_rows(spark):
     resume_replay(first_half, SnapshotStore(spark, f"{root}/state-lost"), f"{root}/rows")
     out = resume_replay(billing, SnapshotStore(spark, f"{root}/state"), f"{root}/rows")
     assert [tuple(r) for r in out.collect()] == [tuple(r) for r in replay_batches(billing).collect()]
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_a_resumed_backfill_equals_the_one_pass_backfill(spark, tables):
+    import tempfile
+
+    from tests.helpers import data_dir
+    from tidemark.plans.history import late_payment_backfill, resume_backfill
+
+    billing = spark.read.parquet(f"{data_dir(tables)}/billing.parquet")
+    customers = spark.read.parquet(f"{data_dir(tables)}/customer_information.parquet")
+    root = tempfile.mkdtemp(prefix="backfill-")
+    cut = "20240630_235959"
+    # Stop at the end of June, then resume with everything landed since.
+    resume_backfill(billing.where(F.col("batch_id") <= cut), customers.where(F.col("batch_id") <= cut), root)
+    resumed = resume_backfill(billing, customers, root)
+    assert [tuple(r) for r in resumed.collect()] == [tuple(r) for r in late_payment_backfill(billing, customers).collect()]

@@ -142,6 +142,99 @@ def resume_replay(billing: DataFrame, store, results_path: str) -> DataFrame:
     return applied()
 
 
+def resume_backfill(billing: DataFrame, customers: DataFrame, root: str) -> DataFrame:
+    """:func:`late_payment_backfill` that resumes from the last finished batch.
+
+    Kept under ``root``: the bill and customer states and, per customer, the late
+    count and whether the current record has both a segment and a connection type,
+    each as a versioned snapshot naming the last batch it covers. Only batches after
+    that one are read; their changes are found against the stored states and the
+    per-customer figures and totals continue from the stored ones. Rows go to a folder
+    per step, written before the states are committed (the per-customer state last),
+    so a step cut short is simply redone.
+    """
+    from tidemark.sources.paths import path_exists
+    from tidemark.sources.snapshot_store import SnapshotStore
+
+    spark = billing.sparkSession
+    bills_store = SnapshotStore(spark, f"{root}/bills")
+    cust_store = SnapshotStore(spark, f"{root}/customers")
+    owner_store = SnapshotStore(spark, f"{root}/per_customer")
+    results = f"{root}/rows"
+    head = owner_store.current()
+    last = head[2] if head else None
+
+    def applied() -> DataFrame:
+        return spark.read.parquet(results).drop("upto").orderBy("batch_id")
+
+    b_cols = prune_for(billing, ["billing_id", "batch_id"], "updated_at", ("batch_id",),
+                       ["customer_id", "payment_date", "due_date"]).columns
+    c_cols = prune_for(customers, ["customer_id", "batch_id"], "updated_at", ("batch_id",),
+                       ["value_segment", "connection_type"]).columns
+    newer = (lambda df: df.where(F.col("batch_id") > last)) if last else (lambda df: df)
+    new_b, new_c = newer(billing).select(*b_cols), newer(customers).select(*c_cols)
+    batches = new_b.select("batch_id").union(new_c.select("batch_id")).distinct()
+    if batches.isEmpty():
+        return applied()
+
+    def state_at(store, cols, like):
+        v = store.version_covering(last)
+        return store.read(v).select(*cols) if v is not None else like.limit(0)
+
+    bill_state, cust_state = state_at(bills_store, b_cols, new_b), state_at(cust_store, c_cols, new_c)
+    bills = _state_changes(bill_state.unionByName(new_b).withColumn("__late", is_late().cast("int")), "billing_id")
+    bills = newer(bills)
+    add = bills.select("customer_id", "batch_id", F.col("__late").alias("late_delta"))
+    remove = bills.where(~F.col("__first")).select(
+        F.col("__prev.customer_id").alias("customer_id"), "batch_id", (-F.col("__prev.__late")).alias("late_delta"))
+    late_events = add.unionByName(remove).where(F.col("customer_id").isNotNull() & (F.col("late_delta") != 0))
+    cust = newer(_state_changes(cust_state.unionByName(new_c), "customer_id")).where(
+        F.col("customer_id").isNotNull()).select(
+        "customer_id", "batch_id",
+        (F.col("value_segment").isNotNull() & F.col("connection_type").isNotNull()).alias("valid"))
+    seed_label = last or ""
+    seed = (owner_store.read(head[0]).select("customer_id", F.lit(seed_label).alias("batch_id"),
+                                             F.col("late_count").alias("late_delta"), "valid")
+            if head else spark.createDataFrame([], "customer_id bigint, batch_id string, late_delta bigint, "
+                                                   "valid boolean"))
+    events = (late_events.withColumn("valid", F.lit(None).cast("boolean"))
+              .unionByName(cust.withColumn("late_delta", F.lit(None).cast("bigint")))
+              .unionByName(seed)
+              .groupBy("customer_id", "batch_id")
+              .agg(F.sum("late_delta").alias("late_delta"), F.max("valid").alias("valid")))
+    w = Window.partitionBy("customer_id").orderBy("batch_id")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    state = events.select(
+        "customer_id", "batch_id",
+        F.coalesce(F.sum("late_delta").over(running), F.lit(0)).cast("bigint").alias("late_count"),
+        F.coalesce(F.last("valid", ignorenulls=True).over(running), F.lit(False)).alias("valid"),
+    )
+    contrib = state.select(
+        "customer_id", "batch_id", "late_count", "valid",
+        (F.col("valid") & (F.col("late_count") > 0)).cast("int").alias("rows_now"),
+        F.when(F.col("valid"), F.col("late_count")).otherwise(0).alias("late_now"))
+    deltas = newer(contrib.select(
+        "batch_id",
+        (F.col("rows_now") - F.coalesce(F.lag("rows_now").over(w), F.lit(0))).alias("rows_delta"),
+        (F.col("late_now") - F.coalesce(F.lag("late_now").over(w), F.lit(0))).alias("late_total_delta"),
+    )).groupBy("batch_id").agg(F.sum("rows_delta").alias("rows_delta"),
+                               F.sum("late_total_delta").alias("late_total_delta"))
+    prior = (applied().where(F.col("batch_id") <= last).orderBy(F.col("batch_id").desc()).limit(1).collect()
+             if last and path_exists(spark, results) else [])
+    base_rows, base_late = (prior[0].report_rows, prior[0].late_total) if prior else (0, 0)
+    totals = _running_totals(batches, deltas, {"report_rows": "rows_delta", "late_total": "late_total_delta"}, [])
+    rows = totals.select("batch_id", (F.col("report_rows") + F.lit(base_rows)).cast("bigint").alias("report_rows"),
+                         (F.col("late_total") + F.lit(base_late)).cast("bigint").alias("late_total"))
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    rows.write.mode("overwrite").parquet(f"{results}/upto={newest}")
+    owners = latest_per_key(contrib, "customer_id", order_by="batch_id", tiebreak=(), total=False).select(
+        "customer_id", "late_count", "valid")
+    bills_store.commit(merge_snapshot(bill_state, new_b, "billing_id"), None, newest)
+    cust_store.commit(merge_snapshot(cust_state, new_c, "customer_id"), None, newest)
+    owner_store.commit(owners, None, newest)
+    return applied()
+
+
 def _running_totals(batches: DataFrame, per_batch: DataFrame, running: dict[str, str], plain: list[str]) -> DataFrame:
     # One row per batch label: the list of runs, not the data, goes through this window.
     timeline = batches.join(per_batch, "batch_id", "left").na.fill(0, subset=list(running.values()) + plain)

@@ -42,6 +42,14 @@ class SnapshotStore:
         row = self.commits().orderBy(F.col("version").desc()).limit(1).collect()
         return (row[0].version, row[0].covers_from, row[0].covers_to) if row else None
 
+    def version_covering(self, label: str | None) -> int | None:
+        """The newest committed version whose covered range ends at ``label``."""
+        if label is None:
+            return None
+        row = (self.commits().where(F.col("covers_to") == label).orderBy(F.col("version").desc())
+               .limit(1).collect())
+        return row[0].version if row else None
+
     def path(self, version: int) -> str:
         return f"{self.root}/data/version={version}"
 
