@@ -41,6 +41,10 @@ def _template(token: Column) -> Column:
     return F.when(first.isin("@", "%"), first).when(first.between("0", "9"), "#").otherwise(token)
 
 
+def _plain(token: Column) -> Column:
+    return F.ltrim(token, F.lit("@%"))
+
+
 def _windows(step: int) -> Column:
     starts = F.sequence(F.lit(0), F.size("template") - WINDOW, F.lit(step))
     return F.when(F.size("template") >= WINDOW, F.transform(starts, lambda i: F.struct(
@@ -61,9 +65,11 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFram
         "benchmark_items",
     )
     words = F.filter(F.array_distinct(F.slice("template", F.col("at.position") + 1, F.lit(WINDOW))), lambda x: ~x.isin("@", "%", "#"))
+    # A text all in capitals or small letters shows no names, so items are looked up with theirs spelt out, too.
+    spelt_out = items.withColumn("template", F.transform("item_tokens", lambda token: _template(_plain(token))))
     item_windows = stored(
-        items.select("item_id", "template", F.explode(_windows(1)).alias("at")).where(F.size(words) >= MIN_WORDS)
-        .select("item_id", F.col("at.position").alias("item_position"), "at.window"),
+        items.union(spelt_out).select("item_id", "template", F.explode(_windows(1)).alias("at")).where(F.size(words) >= MIN_WORDS)
+        .select("item_id", F.col("at.position").alias("item_position"), "at.window").distinct(),
         "benchmark_windows",
     )
     texts = documents.select("doc_id", tagged_tokens(F.col("text")).alias("tokens"))
@@ -76,16 +82,16 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFram
     )
     here = F.transform("item_tokens", lambda token, i: F.struct(
         token.alias("item"), F.get("tokens", F.col("shift") + i).alias("document")))
-    agreeing = F.filter("aligned", lambda x: _template(x["item"]) == _template(x["document"]))
+    agreeing = F.filter("aligned", lambda x: (_template(x["item"]) == _template(x["document"])) | (_plain(x["item"]) == _plain(x["document"])))
     slots = F.array_distinct(F.filter("agreeing", lambda x: _template(x["item"]) != x["item"]))
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda x: x["item"])))
     return (
-        texts.join(broadcast_if_small(hits), "doc_id").join(broadcast_if_small(items.select("item_id", "item_tokens"), 20_000), "item_id")
+        texts.join(broadcast_if_small(hits), "doc_id").join(broadcast_if_small(items.select("item_id", "item_tokens")), "item_id")
         .select("doc_id", "item_id", F.size("item_tokens").alias("n_tokens"), here.alias("aligned"))
         .select("doc_id", "item_id", "n_tokens", agreeing.alias("agreeing"))
         .select("doc_id", "item_id", (F.size("agreeing") / F.col("n_tokens")).alias("agreement"), slots.alias("slots"))
         .where((F.col("agreement") >= MIN_AGREEMENT) & consistent)
-        .select("doc_id", "item_id", "agreement", F.exists("slots", lambda x: x["item"] != x["document"]).alias("changed"))
+        .select("doc_id", "item_id", "agreement", F.exists("slots", lambda x: _plain(x["item"]) != _plain(x["document"])).alias("changed"))
         .groupBy("doc_id", "item_id")
         .agg(F.max("agreement").alias("agreement"), F.min_by("changed", -F.col("agreement")).alias("changed_slots"))
     )

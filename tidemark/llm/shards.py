@@ -16,7 +16,8 @@ from tidemark.sources.tables import read_table
 
 SHARDS = 40
 POINTS_PER_SHARD = 32
-CELLS_PER_SHARD = 200
+#: Equal parts of the ring. Their number must stay when shards are added; use at least 100 per shard.
+CELLS = 8192
 #: A shard is full at its even share of all bytes times 1 + SLACK.
 SLACK = 0.002
 ROW_BYTES = 16
@@ -35,12 +36,22 @@ def _clockwise_shards(cell, n_shards: int, n_cells: int):
 def cell_shards(cells: DataFrame, n_shards: int, n_cells: int) -> DataFrame:
     """Settle the shard of every cell: `cell`, `shard` for input `cell`, `n_bytes`.
 
-    Cells claim room in order of their size, largest first. If no shard has room for a
-    cell, the emptiest one takes it.
+    Every shard first takes the cells that reach it first, in a fixed order, until it is
+    full. The few that overflow continue clockwise, largest first, so that they displace no
+    other cell. If no shard has room for a cell, the emptiest one takes it.
     """
-    order = F.array_sort(F.collect_list(F.struct((-F.col("n_bytes")).alias("claim"), "cell", "route")))
-    full = F.lit(1 + SLACK) * F.sum("n_bytes") / n_shards
-    held = cells.withColumn("route", _clockwise_shards(F.col("cell"), n_shards, n_cells)).agg(order.alias("cells"), full.alias("full"))
+    full = F.lit(1 + SLACK) * F.sum("n_bytes").over(Window.partitionBy(F.lit(0))) / n_shards
+    routed = cells.select("cell", "n_bytes", _clockwise_shards(F.col("cell"), n_shards, n_cells).alias("route"), full.alias("full"))
+    reached = Window.partitionBy(F.element_at("route", 1)).orderBy(F.xxhash64("cell"), "cell").rowsBetween(Window.unboundedPreceding, 0)
+    routed = stored(routed.withColumn("fits", F.sum("n_bytes").over(reached) <= F.col("full")), "ring_routes")
+    settled = routed.where("fits").select("cell", F.element_at("route", 1).alias("shard"), "n_bytes")
+
+    held = F.collect_list(F.when(F.col("fits"), F.struct(F.element_at("route", 1).alias("shard"), "n_bytes")))
+    overflow = F.collect_list(F.when(~F.col("fits"), F.struct((-F.col("n_bytes")).alias("claim"), "cell", "route")))
+    rest = routed.agg(held.alias("held"), F.array_sort(overflow).alias("cells"), F.max("full").alias("full"))
+    none = F.lit(0).cast("long")
+    loads = F.transform(F.sequence(F.lit(0), F.lit(n_shards - 1)), lambda shard: F.aggregate(
+        "held", none, lambda total, x: total + F.when(x["shard"] == shard, x["n_bytes"]).otherwise(none)))
 
     def place(state, cell):
         loads, size = state["loads"], -cell["claim"]
@@ -51,19 +62,19 @@ def cell_shards(cells: DataFrame, n_shards: int, n_cells: int) -> DataFrame:
             F.transform(loads, lambda load, i: F.when(i == shard, load + size).otherwise(load)).alias("loads"),
             F.concat(state["shards"], F.array(shard)).alias("shards"))), 1)
 
-    start = F.struct(F.array_repeat(F.lit(0).cast("long"), n_shards).alias("loads"), F.array().cast("array<int>").alias("shards"))
-    placed = F.aggregate("cells", start, place)["shards"]
-    return held.select(F.inline(F.arrays_zip(F.transform("cells", lambda x: x["cell"]).alias("cell"), placed.alias("shard"))))
+    start = F.struct(F.col("loads"), F.array().cast("array<int>").alias("shards"))
+    rest = rest.withColumn("loads", loads).withColumn("shards", F.aggregate("cells", start, place)["shards"])
+    placed = rest.select(F.inline(F.arrays_zip(F.transform("cells", lambda x: x["cell"]).alias("cell"), F.col("shards").alias("shard"))))
+    return settled.select("cell", "shard").union(placed)
 
 
-def assign_shards(documents: DataFrame, n_shards: int = SHARDS, cells_per_shard: int = CELLS_PER_SHARD) -> DataFrame:
+def assign_shards(documents: DataFrame, n_shards: int = SHARDS, n_cells: int = CELLS) -> DataFrame:
     """Assign every row to a shard so that all shards hold nearly the same number of bytes.
 
     Returns `document` (the whole input row), `size` (UTF-8 bytes of `text` plus 16),
     `shard` from 0 and `slot`, the row's place within its shard, without gaps from 0. A null
     text has no bytes. Rows that share a `doc_id` stay together, and so do those without one.
     """
-    n_cells = n_shards * cells_per_shard
     sized = documents.select(
         F.struct("*").alias("document"),
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES).alias("size"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tidemark.session import workspace
 
-BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 16 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -16,10 +16,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it has at most `rows` rows.
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if all its values take at most `limit` bytes as text.
 
-    A larger one is left to Spark, which then shuffles both sides. Callers pass rows of
-    fixed width, so the bound on rows is a bound on bytes.
+    A larger one is left to Spark, which then shuffles both sides.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df
