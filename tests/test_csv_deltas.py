@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
+from tidemark.session import workspace
 from tidemark.sources.csv_deltas import BadRecordsError, header_drift, load_csv_deltas, validate_deltas
 
 NULLS = {"", "NA", "NULL", "None", "nan"}
@@ -170,7 +171,7 @@ def test_single_file_scan_matches_plain_python(spark):
     files = [tuple(r) for r in files_df.where(F.col("file_key") == key)
              .select("file_key", "table_name", "batch_label", "content").collect()]
     want = sorted((r[:-2] for r in brute_force(files, "billing")), key=repr)
-    assert sorted((tuple(r) for r in delta_scan(files_df, key).collect()), key=repr) == want
+    assert sorted((tuple(r) for r in delta_scan(files_df, key, workspace(spark, "delta_scan")).collect()), key=repr) == want
 
 
 # Generated rating rows (made up for the test) written as CSV with a shuffled header.

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import batch_label, label_time, parse_timestamp, to_local_time
 from tidemark.operators import (
-    broadcast_if_small,
     distinct_rows,
     group_count,
     group_mean,
@@ -45,14 +44,6 @@ def test_join_on_key_matches_nulls_and_suffixes_clashes(spark):
     assert [tuple(r) for r in lookup.collect()] == [(2, 7, "l2", 7, "t")]
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    plan = spark.range(100).join(broadcast_if_small(small, 10), "id")._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
-    assert broadcast_if_small(big, 10) is big
-
-
 def test_sorting_top_k_and_union(spark):
     df = spark.createDataFrame([(3, 5), (1, 5), (2, 9), (4, 1)], "customer_id int, n int")
     assert [r.customer_id for r in sort_report(df, "n", descending=True, ties=["customer_id"]).collect()] == [2, 1, 3, 4]

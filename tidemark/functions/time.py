@@ -52,7 +52,11 @@ def format_label(value: dt.datetime, style: str = "compact") -> str:
 
 def batch_label(col: str | Column, style: str = "compact") -> Column:
     """Format a timestamp as a batch label; fractions of seconds are dropped."""
-    return F.date_format(F.col(col) if isinstance(col, str) else col, LABEL_FORMATS[style])
+    # Taken from the text of the zone-free timestamp: formatting it as a date would shift
+    # wall times that the session's zone skips.
+    text = F.substring((F.col(col) if isinstance(col, str) else col).cast("timestamp_ntz").cast("string"), 1, 19)
+    changes = {"compact": (" -:", "_"), "dashed": (" :", "_-"), "text": ("", "")}
+    return F.translate(text, *changes[style])
 
 
 def label_time(col: str | Column, style: str = "compact") -> Column:

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 _RIGHT_KEY = "__right_key"
 
-#: Largest row count a lookup side may have to be broadcast by
-#: :func:`broadcast_if_small`.
-DEFAULT_BROADCAST_ROWS = 200_000
-
 
 def join_on_key(
     left: DataFrame,
@@ -43,14 +39,3 @@ def join_lookup(
 ) -> DataFrame:
     """Equi-join on differently named keys, keeping both; null matches null."""
     return left.join(right, left[left_on].eqNullSafe(right[right_on]), how)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned
-    unchanged and joined by shuffle, so the broadcast never grows with the data.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -20,34 +20,33 @@ from tidemark.plans.snapshots import _latest_sql, current_bills, current_custome
 from tidemark.sources.tables import KEYS, read_table
 
 
+def _without_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows whose customer is null or appears in no customer row, with the ``reason``.
+
+    The customer side stays unaggregated: both sides are then shuffled for this join
+    alone, and adaptive execution can split the partition of a very large customer.
+    """
+    known = customers.select("customer_id")
+    reason = F.when(F.col("customer_id").isNull(), "null customer").otherwise("unknown customer")
+    return rows.join(known, "customer_id", "left_anti").withColumn("reason", reason)
+
+
 def orphan_bills(bills: DataFrame, customers: DataFrame) -> DataFrame:
     """Current bills whose customer is null or appears in no customer row."""
-    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    b = bills.select("billing_id", "customer_id", "bill_amount")
-    null_customer = b.where(F.col("customer_id").isNull()).withColumn("reason", F.lit("null customer"))
-    unknown = (b.where(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_anti")
-               .select("billing_id", "customer_id", "bill_amount").withColumn("reason", F.lit("unknown customer")))
-    return null_customer.unionByName(unknown)
+    return _without_customer(bills.select("billing_id", "customer_id", "bill_amount"), customers).select(
+        "billing_id", "customer_id", "bill_amount", "reason")
 
 
 def orphan_devices(devices: DataFrame, customers: DataFrame) -> DataFrame:
     """Current devices whose owner is null or appears in no customer row."""
-    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    d = devices.select("device_id", "customer_id", "brand")
-    null_owner = d.where(F.col("customer_id").isNull()).withColumn("reason", F.lit("null customer"))
-    unknown = (d.where(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_anti")
-               .select("device_id", "customer_id", "brand").withColumn("reason", F.lit("unknown customer")))
-    return null_owner.unionByName(unknown)
+    return _without_customer(devices.select("device_id", "customer_id", "brand"), customers).select(
+        "device_id", "customer_id", "brand", "reason")
 
 
 def orphan_ratings(ratings: DataFrame, customers: DataFrame) -> DataFrame:
     """De-duplicated ratings that cannot join a customer, counted by cause."""
-    r = distinct_rows(ratings).select("customer_id")
-    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    null_customer = r.where(F.col("customer_id").isNull()).select(F.lit("null customer").alias("reason"))
-    unknown = (r.where(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_anti")
-               .select(F.lit("unknown customer").alias("reason")))
-    return null_customer.unionByName(unknown).groupBy("reason").agg(F.count(F.lit(1)).alias("ratings"))
+    per_customer = distinct_rows(ratings).groupBy("customer_id").agg(F.count(F.lit(1)).alias("ratings"))
+    return _without_customer(per_customer, customers).groupBy("reason").agg(F.sum("ratings").alias("ratings"))
 
 
 def segments_without_plan(customers: DataFrame, plans: DataFrame) -> DataFrame:

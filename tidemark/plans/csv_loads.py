@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import workspace
-from tidemark.sources.csv_deltas import header_drift, load_csv_deltas, validate_deltas
-from tidemark.sources.landing import NoHistoryError, read_history
+from tidemark.sources.csv_deltas import header_drift, split_good_and_bad, typed_deltas, validate_deltas
+from tidemark.sources.landing import NoHistoryError, history_schema
 from tidemark.sources.tables import read_table
 
 
@@ -16,27 +15,26 @@ def land_csv_deltas(files: DataFrame, table: str, root: str, strict: bool = Fals
     """Type ``table``'s CSV deltas and land them under ``root``.
 
     Good rows become Parquet batches ``<root>/<table>/batch_label=<label>``;
-    quarantined records go to ``<root>/<table>_quarantine``. Files are parsed once.
+    quarantined records go to ``<root>/<table>_quarantine``. Files are parsed once, into
+    ``<root>/<table>_records``. Files without a good record give no rows.
     Raises :class:`NoHistoryError` when the table has no file at all.
     """
     if files.where(F.col("table_name") == table).isEmpty():
         raise NoHistoryError(f"no CSV delta file for table {table!r}")
-    good, bad = load_csv_deltas(files, table, strict=strict)
     spark = files.sparkSession
-    good = good.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_label").parquet(f"{root}/{table}")
-        bad.write.mode("overwrite").parquet(f"{root}/{table}_quarantine")
-    finally:
-        good.unpersist()
-    landed = read_history(spark, root, table, schema=good.schema, batch_col="batch_label")
-    return landed.select(*good.columns), spark.read.parquet(f"{root}/{table}_quarantine")
-
-
-def delta_scan(files: DataFrame, file_key: str) -> DataFrame:
-    """Typed rows of one billing CSV file."""
-    good, _ = load_csv_deltas(files.where(F.col("file_key") == file_key), "billing")
+    typed = typed_deltas(files, table)
+    typed.write.mode("overwrite").parquet(f"{root}/{table}_records")
+    good, bad = split_good_and_bad(spark.read.schema(typed.schema).parquet(f"{root}/{table}_records"), table, strict)
+    good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "batch_label").parquet(f"{root}/{table}")
+    bad.write.mode("overwrite").parquet(f"{root}/{table}_quarantine")
+    landed = spark.read.schema(history_schema(good.schema, "batch_label")).parquet(f"{root}/{table}")
+    return landed.select(*good.columns), spark.read.schema(bad.schema).parquet(f"{root}/{table}_quarantine")
+
+
+def delta_scan(files: DataFrame, file_key: str, root: str) -> DataFrame:
+    """Typed rows of one billing CSV file, with its bad records quarantined under ``root``."""
+    good, _ = land_csv_deltas(files.where(F.col("file_key") == file_key), "billing", root)
     return good.drop("file_key", "batch_label")
 
 
@@ -46,7 +44,7 @@ def first_billing_file(files: DataFrame) -> str | None:
 
 def run_delta_scan(spark: SparkSession, tables_dir: str, file_key: str | None = None) -> DataFrame:
     files = read_table(spark, tables_dir, "delta_files")
-    return delta_scan(files, file_key or first_billing_file(files) or "")
+    return delta_scan(files, file_key or first_billing_file(files) or "", workspace(spark, "delta_scan"))
 
 
 def run_csv_delta_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +54,7 @@ def run_csv_delta_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _typed(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    good, _ = load_csv_deltas(read_table(spark, tables_dir, "delta_files"), table)
+    good, _ = land_csv_deltas(read_table(spark, tables_dir, "delta_files"), table, workspace(spark, "csv_load"))
     return good
 
 

@@ -30,7 +30,7 @@ from tidemark.plans.extract import (
 from tidemark.plans.reports import avg_bill_by_tier, late_payment_report, rating_by_connection
 from tidemark.plans.snapshots import _latest_sql, current_bills, current_customers, current_plans
 from tidemark.session import workspace
-from tidemark.sources.landing import count_report, read_history, write_delta, write_report
+from tidemark.sources.landing import count_report, read_history, read_report, write_delta, write_report
 from tidemark.sources.runlog import RunRecord
 from tidemark.sources.snapshot_store import SnapshotStore
 from tidemark.sources.tables import SOURCE_TABLES, read_table
@@ -126,8 +126,7 @@ def rating_report_run(
     report = rating_by_connection(ratings, customers)
     path, rows = publish(report, f"{root}/reports", name, label, RATING_HEADERS)
     landing.log.append(RunRecord(name, label, None, run_ts, rows, path, "published", "report"))
-    return spark.read.schema("connection_type string, average_rating double").options(
-        header="true").csv(path).orderBy("connection_type")
+    return read_report(spark, path, "connection_type string, average_rating double").orderBy("connection_type")
 
 
 def rating_reports_by_batch(ratings: DataFrame, customers: DataFrame) -> DataFrame:
@@ -196,13 +195,13 @@ def snapshot_upsert(billing: DataFrame, store: SnapshotStore, old_batch: str, ne
     """Advance a stored bill snapshot from ``old_batch`` to ``new_batch``.
 
     The store is seeded with the state after ``old_batch`` if it is empty; the delta
-    is every row landed after it up to ``new_batch``. The merged snapshot is
+    is every row landed after the last batch it covers, up to ``new_batch``. The merged snapshot is
     committed as a new version and returned as read back.
     """
     if store.current() is None:
         store.commit(current_bills(as_of(billing, old_batch)), None, old_batch)
-    version, first, _ = store.current()
-    delta = billing.where((F.col("batch_id") > old_batch) & (F.col("batch_id") <= new_batch))
+    version, first, covered = store.current()
+    delta = billing.where((F.col("batch_id") > covered) & (F.col("batch_id") <= new_batch))
     merged = merge_snapshot(store.read(version), delta, "billing_id")
     return store.read(store.commit(merged, first, new_batch))
 

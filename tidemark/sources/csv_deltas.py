@@ -52,6 +52,7 @@ RECORD_SCHEMA = ("file_key string, table_name string, batch_label string, record
                  "header array<string>, fields array<string>")
 
 _WHOLE = r"^\s*[+-]?\d+(\.0*)?\s*$"
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _DATE = r"^\d{4}-\d{2}-\d{2}$"
 _TS = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
 
@@ -66,6 +67,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _split(content: str) -> list[list[str]]:
+    csv.field_size_limit(sys.maxsize)  # the default refuses fields of over 131,072 characters
     return [row for row in csv.reader(io.StringIO(content, newline="")) if row]
 
 
@@ -75,19 +77,16 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                                  "header", "fields")}
         for key, table, label, content in zip(pdf["file_key"], pdf["table_name"], pdf["batch_label"],
                                               pdf["content"]):
-            rows = _split(content or "")
-            if not rows:
-                continue
-            header = [rows[0][0].lstrip("\ufeff"), *rows[0][1:]]
-            for i, rec in enumerate(rows[1:], start=1):
+            rows = _split((content or "").removeprefix("\ufeff")) or [[]]
+            header = rows[0]
+            for i, rec in enumerate(rows):
                 out["file_key"].append(key)
                 out["table_name"].append(table)
                 out["batch_label"].append(label)
                 out["record_no"].append(i)
                 out["header"].append(header)
                 out["fields"].append(rec)
-        # A batch of header-only files has no records; an empty frame cannot carry the
-        # list columns through Arrow, so such a batch yields nothing.
+        # An empty frame cannot carry the list columns through Arrow.
         if out["file_key"]:
             yield pd.DataFrame(out)
 
@@ -97,12 +96,17 @@ def distinct_files(files: DataFrame) -> DataFrame:
     return files.dropDuplicates(["file_key"])
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per data record with its file's header and its raw fields."""
+def split_files(files: DataFrame) -> DataFrame:
+    """One row per record with its file's header and raw fields; record 0 is the header itself."""
     return distinct_files(files).select("file_key", "table_name", "batch_label", "content").mapInPandas(
         _records, RECORD_SCHEMA)
 
 
+def split_records(files: DataFrame) -> DataFrame:
+    """One row per data record with its file's header and its raw fields."""
+    return split_files(files).where("record_no > 0")
+
+
 def header_line(content: str | Column = "content") -> Column:
     """The first line of a file, without its line break."""
     c = F.col(content) if isinstance(content, str) else content
@@ -121,7 +125,7 @@ def typed_value(raw: Column, kind: str, zone: str = MARK_ZONE) -> Column:
         whole = F.regexp_extract(F.trim(v), r"^([+-]?\d+)", 1)
         return F.when(v.rlike(_WHOLE), whole.try_cast(kind))
     if kind == "double":
-        return v.try_cast("double")
+        return F.when(v.rlike(_NUMBER), v.try_cast("double"))
     if kind == "date":
         return F.when(v.rlike(_DATE), v.try_cast("date"))
     if kind == "timestamp":
@@ -143,20 +147,20 @@ def type_records(records: DataFrame, layout: Sequence[tuple[str, str]],
     reason = (F.when(F.size("fields") != F.size("header"), F.lit("field count"))
               .when(F.size(bad_cols) > 0, F.concat(F.lit("bad value: "), F.array_join(bad_cols, ","))))
     return records.select(*[typed[n].alias(n) for n, _ in cols], "file_key", "batch_label", "record_no",
-                          "fields", reason.alias("reason"))
+                          "header", "fields", reason.alias("reason"))
 
 
-def load_csv_deltas(files: DataFrame, table: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Typed good records and quarantined records of ``table``'s CSV deltas.
+def typed_deltas(files: DataFrame, table: str) -> DataFrame:
+    """Every data record of ``table``'s CSV deltas, typed, with the ``reason`` of a bad one."""
+    return type_records(split_records(files.where(F.col("table_name") == table)), CSV_LAYOUTS[table])
 
-    Good rows carry the table's columns, ``remarks``, ``file_key`` and
-    ``batch_label``; quarantined rows carry ``file_key``, ``batch_label``,
-    ``record_no``, the raw ``fields`` and the ``reason``. In strict mode any bad
-    record raises :class:`BadRecordsError` instead.
+
+def split_good_and_bad(typed: DataFrame, table: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Good records with the table's columns, and quarantined ones with their raw fields.
+
+    In strict mode any bad record raises :class:`BadRecordsError` instead.
     """
-    layout = CSV_LAYOUTS[table]
-    typed = type_records(split_records(files.where(F.col("table_name") == table)), layout)
-    names = [n for n, _ in layout] + [n for n, _ in PASS_THROUGH]
+    names = [n for n, _ in CSV_LAYOUTS[table]] + [n for n, _ in PASS_THROUGH]
     good = typed.where(F.col("reason").isNull()).select(*names, "file_key", "batch_label")
     bad = typed.where(F.col("reason").isNotNull()).select("file_key", "batch_label", "record_no", "fields", "reason")
     if strict:
@@ -166,6 +170,17 @@ def load_csv_deltas(files: DataFrame, table: str, strict: bool = False) -> tuple
     return good, bad
 
 
+def load_csv_deltas(files: DataFrame, table: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Typed good records and quarantined records of ``table``'s CSV deltas.
+
+    Good rows carry the table's columns, ``remarks``, ``file_key`` and
+    ``batch_label``; quarantined rows carry ``file_key``, ``batch_label``,
+    ``record_no``, the raw ``fields`` and the ``reason``. Both parse the files when
+    they are computed; to use both, land them (``plans.csv_loads.land_csv_deltas``).
+    """
+    return split_good_and_bad(typed_deltas(files, table), table, strict)
+
+
 def header_drift(files: DataFrame) -> DataFrame:
     """Distinct header lines per table with the number of files using each."""
     return (distinct_files(files).groupBy("table_name", header_line().alias("header"))
@@ -177,18 +192,17 @@ def validate_deltas(files: DataFrame) -> DataFrame:
     parts = []
     for table, layout in CSV_LAYOUTS.items():
         expected = F.array(*[F.lit(n) for n, _ in layout])
-        records = split_records(files.where(F.col("table_name") == table))
+        records = split_files(files.where(F.col("table_name") == table))
         checked = type_records(records, layout, pass_through=())
+        data = F.col("record_no") > 0
         per_file = checked.groupBy("file_key").agg(
-            F.count(F.lit(1)).alias("records"), F.count_if(F.col("reason").isNotNull()).alias("bad_records"))
-        heads = distinct_files(files.where(F.col("table_name") == table)).select(
-            "file_key", "table_name", F.split(header_line(), ",").alias("header_names"))
-        parts.append(heads.join(per_file, "file_key", "left").select(
-            "file_key", "table_name",
-            F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+            F.count_if(data).alias("records"), F.count_if(data & F.col("reason").isNotNull()).alias("bad_records"),
+            F.first("header").alias("header_names"))
+        parts.append(per_file.select(
+            "file_key", F.lit(table).alias("table_name"), "records",
             F.array_sort(F.array_except(expected, F.col("header_names"))).alias("missing_columns"),
             F.array_sort(F.array_except(F.col("header_names"), expected)).alias("extra_columns"),
-            F.coalesce("bad_records", F.lit(0)).cast("bigint").alias("bad_records"),
+            "bad_records",
         ))
     out = parts[0]
     for p in parts[1:]:

@@ -56,15 +56,15 @@ def write_delta(
 ) -> None:
     """Land ``df`` as batch ``batch_id`` of ``table``.
 
-    ``batch_col`` is set to ``batch_id`` on every row and becomes the partition
-    folder. Rewriting a batch replaces only that batch.
+    ``batch_id`` names the batch's partition folder. Rewriting a batch replaces only
+    that batch, also when ``df`` has no rows any more.
     """
-    out = df.withColumn(batch_col, F.lit(batch_id))
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col)
+    writer = df.drop(batch_col).write.mode("overwrite")
+    path = batch_path(root, table, batch_id, batch_col)
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(table_path(root, table))
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
-        writer.format(fmt).save(table_path(root, table))
+        writer.format(fmt).save(path)
 
 
 def write_batches(df: DataFrame, root: str, table: str, fmt: str = "parquet", batch_col: str = "batch_id") -> None:
