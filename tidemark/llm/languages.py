@@ -71,19 +71,21 @@ def train_language_model(averages: np.ndarray, languages: list[str], seed: int =
     for epoch in range(EPOCHS):
         rate = LEARNING_RATE * (1 - epoch / EPOCHS)
         for rows in np.array_split(random.permutation(learnt), -(-len(learnt) // BATCH_ROWS)):
-            error = (model.probabilities(averages[rows]) - targets[rows]) / len(rows)
-            hidden = averages[rows] @ model.embeddings
-            back = averages[rows].T @ (error @ model.weights.T)
+            texts = averages[rows].astype(np.float32)
+            error = (model.probabilities(texts) - targets[rows]) / len(rows)
+            hidden = texts @ model.embeddings
+            back = texts.T @ (error @ model.weights.T)
             model.weights -= rate * hidden.T @ error
             model.bias -= rate * error.sum(axis=0)
             model.embeddings -= rate * back
     if len(aside):
+        held = averages[aside].astype(np.float32)
         losses = {}
         for temperature in np.geomspace(0.05, 8, 41):
             model.temperature = float(temperature)
-            losses[model.temperature] = -np.log(np.maximum((model.probabilities(averages[aside]) * targets[aside]).sum(axis=1), 1e-12)).mean()
+            losses[model.temperature] = -np.log(np.maximum((model.probabilities(held) * targets[aside]).sum(axis=1), 1e-12)).mean()
         model.temperature = min(losses, key=losses.get)
-        scores = model.probabilities(averages[aside])
+        scores = model.probabilities(held)
         right = scores.max(axis=1)[scores.argmax(axis=1) == targets[aside].argmax(axis=1)]
         # Scores this low are as good as guesses, however few of the calibration texts have them.
         model.threshold = float(min(np.quantile(right, REJECTED), 0.5)) if len(right) else 0.0
@@ -96,15 +98,16 @@ def fit_languages(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langu
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row.astype(np.float32).tobytes() for block in text_averages(batch["text"]) for row in block]
+            rows = [row.astype(np.float16).tobytes() for block in text_averages(batch["text"]) for row in block]
             yield pa.RecordBatch.from_pydict({"lang": batch["lang"], "average": pa.array(rows, pa.binary())})
 
     rows = sample_per_label(labelled, "lang", sample_rows).select("text", "lang").mapInArrow(
-        average, "lang string, average binary").toPandas().sort_values(["lang", "average"])
-    if rows.empty:
+        average, "lang string, average binary").toArrow().sort_by([("lang", "ascending"), ("average", "ascending")])
+    if not len(rows):
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, DIMENSIONS)), np.zeros((DIMENSIONS, 1)), np.zeros(1))
-    averages = np.frombuffer(b"".join(rows["average"]), np.float32).reshape(-1, BUCKETS).astype(float)
-    return train_language_model(averages, list(rows["lang"]))
+    # Half precision is enough for frequencies and keeps the sample small on the driver.
+    averages = np.frombuffer(b"".join(x.as_buffer() for x in rows["average"]), np.float16).reshape(-1, BUCKETS)
+    return train_language_model(averages, rows["lang"].to_pylist())
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:

@@ -100,11 +100,11 @@ def learn_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
             rows = [row.astype(np.float32).tobytes() for block in text_features(batch["text"]) for row in block]
             yield pa.RecordBatch.from_pydict({"quality": batch["quality"], "counts": pa.array(rows, pa.binary())})
 
-    rows = texts.select(F.col("quality").cast("int").alias("quality"), "text").mapInArrow(count, "quality int, counts binary").toPandas()
-    if rows.empty:
+    rows = texts.select(F.col("quality").cast("int").alias("quality"), "text").mapInArrow(count, "quality int, counts binary").toArrow()
+    if not len(rows):
         return None
-    rows = rows.sort_values(["quality", "counts"])
-    counts = np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(-1, BUCKETS + 1).astype(float)
+    rows = rows.sort_by([("quality", "ascending"), ("counts", "ascending")])
+    counts = np.frombuffer(b"".join(x.as_buffer() for x in rows["counts"]), np.float32).reshape(-1, BUCKETS + 1)
     return fit_vectors(counts, rows["quality"].to_numpy())
 
 
