@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "billing", "customer_information", "plans", "customer_rating", "device_information",
-    "etl_last_run_metadata", "delta_files",
+    "etl_last_run_metadata", "delta_files", "rating_files", "rating_commits", "deleted_bills", "deleted_customers",
 )
 
 
