@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans.pipelines import billing_reports_run, rating_report_run
+from tidemark.plans import pipelines
+from tidemark.plans.pipelines import billing_reports_run, daily_billing_runs, rating_report_run
 
 T = dt.datetime
 D = dt.date
@@ -105,3 +106,25 @@ def test_rating_reports_publish_once_both_deltas_have_landed(spark):
     published = _csv_rows(f"{root}/reports/customer_rating_analyses/batch_id=20240201_043000")
     assert published[0] == "Connection Type,Average Rating"
     assert sorted(published[1:]) == ["Postpaid,2.0", "Prepaid,4.0"]
+
+
+def test_daily_runs_resume_after_a_stop_and_end_like_one_single_run(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="pipeline-")
+    sources = _sources(spark)
+    days = [T(2024, 1, 4, 4, 30), T(2024, 1, 8, 4, 30), RUN]
+    publish = pipelines.publish
+
+    def stop_on_second_day(df, folder, name, label, headers=None):
+        if label == "20240108_043000" and name == "billing_amount_analysis":
+            raise OSError("stopped for the test")
+        return publish(df, folder, name, label, headers)
+
+    monkeypatch.setattr(pipelines, "publish", stop_on_second_day)
+    with pytest.raises(OSError):
+        daily_billing_runs(spark, sources, root, days)
+    monkeypatch.setattr(pipelines, "publish", publish)
+    rows = [tuple(r) for r in daily_billing_runs(spark, sources, root, days).collect()]
+    assert [r[2] for r in rows[::2]] == [5, 9, 4]
+    assert rows == [tuple(r) for r in daily_billing_runs(spark, sources, root, days).collect()]
+    single = daily_billing_runs(spark, sources, tempfile.mkdtemp(prefix="pipeline-"), [RUN]).collect()
+    assert [(r.report, r.row_count, r.total) for r in single] == [(r[1], r[3], r[4]) for r in rows[-2:]]

@@ -11,6 +11,7 @@ failed run publishes nothing and moves no mark past data it did not land.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import format_label, parse_ntz
 from tidemark.operators.snapshot import as_of, latest_per_key, merge_snapshot
+from tidemark.operators.union import union_by_name
 from tidemark.plans.extract import (
     DAILY_RUN,
     EXTRACT_BATCH,
@@ -28,12 +30,28 @@ from tidemark.plans.extract import (
     extracted_rows,
 )
 from tidemark.plans.reports import avg_bill_by_tier, late_payment_report, rating_by_connection
-from tidemark.plans.snapshots import _latest_sql, current_bills, current_customers, current_plans
+from tidemark.plans.snapshots import _latest_sql, current_bills, current_customers
 from tidemark.session import workspace
-from tidemark.sources.landing import count_report, read_history, read_report, write_delta, write_report
+from tidemark.sources.landing import (
+    count_report,
+    history_schema,
+    read_history,
+    read_report,
+    table_path,
+    write_delta,
+    write_report,
+)
 from tidemark.sources.runlog import RunRecord
 from tidemark.sources.snapshot_store import SnapshotStore
-from tidemark.sources.tables import SOURCE_TABLES, read_table
+from tidemark.sources.tables import KEYS, SOURCE_TABLES, read_table
+
+LATE_REPORT, AMOUNT_REPORT = "late_payment_analyses", "billing_amount_analysis"
+#: Columns of each published billing report, and the one that the run summary adds up.
+REPORT_FIGURES = {
+    LATE_REPORT: ("customer_id bigint, value_segment string, connection_type string, late_payment_count bigint",
+                  "late_payment_count"),
+    AMOUNT_REPORT: ("plan_tier string, average_bill_amount double", "average_bill_amount"),
+}
 
 #: Display headers of the published reports.
 AVG_BILL_HEADERS = {"plan_tier": "Plan Tier", "average_bill_amount": "Average Bill Amount"}
@@ -46,56 +64,89 @@ def publish(df: DataFrame, root: str, name: str, label: str, headers: dict[str,
     return path, count_report(df.sparkSession, path)
 
 
-def store_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write a snapshot once and read it back, so several reports share it."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def advance_snapshot(store: SnapshotStore, delta: DataFrame | None, history: DataFrame | None, key: str,
+                     label: str) -> DataFrame:
+    """Merge the delta of run ``label`` into the snapshot stored by the runs before it.
+
+    A rerun starts from the same earlier snapshot, so a corrected delta replaces the old
+    one. ``history`` seeds the first snapshot; without a delta the stored one is kept.
+    """
+    before = store.version_before(label)
+    if before is not None and delta is None:
+        return store.read(before)
+    rows = [store.read(before) if before is not None else history, delta]
+    merged = latest_per_key(union_by_name([r for r in rows if r is not None]), key)
+    return store.read(store.commit(merged, None, label))
 
 
 def billing_reports_run(
     spark: SparkSession,
     sources: dict[str, DataFrame],
-    history: dict[str, DataFrame],
+    history: dict[str, DataFrame] | None,
     root: str,
     run_ts: dt.datetime | str,
     control: DataFrame | None = None,
 ) -> DataFrame:
-    """Back up every source, then publish both billing reports over the full history.
+    """Back up every source, then publish both billing reports over all rows landed so far.
 
-    ``history`` holds the previously landed rows of billing, customers and plans;
-    this run's deltas are added to it. Snapshots are computed once, stored, and
-    shared by the two reports.
+    The current bills, customers and plans are kept under ``root`` from run to run, and each
+    run merges its deltas into them. ``history`` holds rows landed before the first run.
     """
     run_ts = parse_ntz(run_ts)
     label = format_label(run_ts)
     landing = Landing(spark, f"{root}/landing", control=control)
-    results = {r.table_name: r for r in backup_tables(landing, sources, run_ts)}
-    full = {}
-    for t in ("billing", "customer_information", "plans"):
-        delta = extracted_rows(landing, sources[t], results[t]).drop(EXTRACT_BATCH)
-        full[t] = history[t].unionByName(delta)
-    snapshot_jobs = {
-        "billing": current_bills(full["billing"]),
-        "customer_information": current_customers(full["customer_information"]),
-        "plans": current_plans(full["plans"]),
-    }
+    results = {r.table_name: r for r in backup_tables(landing, sources, run_ts, parallelism=len(sources))}
+
+    def snapshot(table: str) -> DataFrame:
+        result = results[table]
+        base = history[table] if history else sources[table].limit(0)
+        delta = extracted_rows(landing, sources[table], result).drop(EXTRACT_BATCH) if result.row_count else None
+        return advance_snapshot(SnapshotStore(spark, f"{root}/snapshots/{table}"), delta, base, KEYS[table], label)
+
     # The three snapshots, and then the two reports, are independent Spark jobs; they
     # run side by side so a cluster is not left idle between them.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        stored = {t: pool.submit(store_snapshot, df, f"{root}/snapshots/{t}/{label}") for t, df in snapshot_jobs.items()}
-        bills, customers, plans = (stored[t].result() for t in ("billing", "customer_information", "plans"))
+        bills, customers, plans = pool.map(snapshot, ("billing", "customer_information", "plans"))
         reports = (
-            ("late_payment_analyses", late_payment_report(bills, customers), None),
-            ("billing_amount_analysis", avg_bill_by_tier(bills, customers, plans), AVG_BILL_HEADERS),
+            (LATE_REPORT, late_payment_report(bills, customers), None),
+            (AMOUNT_REPORT, avg_bill_by_tier(bills, customers, plans), AVG_BILL_HEADERS),
         )
         futures = [(name, pool.submit(publish, report, f"{root}/reports", name, label, headers))
                    for name, report, headers in reports]
-        results = [(name, fut.result()) for name, fut in futures]
-    published = []
-    for name, (path, rows) in results:
-        landing.log.append(RunRecord(name, label, None, run_ts, rows, path, "published", "report"))
-        published.append((name, label, rows))
-    return spark.createDataFrame(published, "report string, batch_label string, row_count bigint")
+        results = [(name, *fut.result()) for name, fut in futures]
+    landing.log.append(*[RunRecord(name, label, None, run_ts, rows, path, "published", "report")
+                         for name, path, rows in results])
+    return spark.createDataFrame([(name, label, rows) for name, _, rows in results],
+                                 "report string, batch_label string, row_count bigint")
+
+
+def daily_billing_runs(spark: SparkSession, sources: dict[str, DataFrame], root: str,
+                       run_times: Sequence[dt.datetime]) -> DataFrame:
+    """Do :func:`billing_reports_run` at each of ``run_times``, starting from an empty landing zone.
+
+    Runs whose reports are published are skipped, so after a stop the same call goes on
+    with the unfinished run. Per run and report: rows landed by the run, the report's rows
+    and the sum of its figures, all read back from what was written.
+    """
+    log = Landing(spark, f"{root}/landing").log.read()
+    finished = {r.batch_id for r in log.where("kind = 'report'").select("batch_id").distinct().collect()}
+    runs = {format_label(t): t for t in sorted(run_times)}
+    for label, run_ts in runs.items():
+        if label not in finished:
+            billing_reports_run(spark, sources, None, root, run_ts)
+    landed = union_by_name([
+        spark.read.schema(history_schema(df.schema, EXTRACT_BATCH)).parquet(table_path(f"{root}/landing", t))
+        .groupBy(F.col(EXTRACT_BATCH).alias("batch_id")).agg(F.count(F.lit(1)).alias("landed"))
+        for t, df in sources.items()]).groupBy("batch_id").agg(F.sum("landed").alias("landed_rows"))
+    figures = union_by_name([
+        read_report(spark, f"{root}/reports/{name}", f"{columns}, batch_id string").groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("row_count"), F.sum(figure).cast("double").alias("total"))
+        .withColumn("report", F.lit(name)) for name, (columns, figure) in REPORT_FIGURES.items()])
+    plan = spark.createDataFrame([(label, t, name) for label, t in runs.items() for name in REPORT_FIGURES],
+                                 "batch_id string, run_ts timestamp_ntz, report string")
+    return plan.join(landed, "batch_id", "left").join(figures, ["batch_id", "report"], "left").select(
+        "run_ts", "report", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("landed_rows", "row_count")],
+        F.coalesce("total", F.lit(0.0)).alias("total")).orderBy("run_ts", "report")
 
 
 def rating_report_run(
@@ -216,6 +267,22 @@ def run_billing_reports_run(spark: SparkSession, tables_dir: str, run_ts: dt.dat
                                control=read_table(spark, tables_dir, "etl_last_run_metadata"))
 
 
+#: First and last day of the span that the daily runs cover by default.
+DAILY_SPAN = (dt.date(2024, 12, 1), dt.date(2024, 12, 31))
+
+
+def weekday_runs(first: dt.date, last: dt.date, at: dt.time = dt.time(4, 30)) -> list[dt.datetime]:
+    """Run times of every Monday to Friday from ``first`` to ``last``."""
+    days = (first + dt.timedelta(days=n) for n in range((last - first).days + 1))
+    return [dt.datetime.combine(day, at) for day in days if day.weekday() < 5]
+
+
+def run_daily_billing_runs(spark: SparkSession, tables_dir: str, first: dt.date = DAILY_SPAN[0],
+                           last: dt.date = DAILY_SPAN[1]) -> DataFrame:
+    sources = {t: read_table(spark, tables_dir, t) for t in SOURCE_TABLES}
+    return daily_billing_runs(spark, sources, workspace(spark, "daily_billing_runs"), weekday_runs(first, last))
+
+
 def run_rating_report_run(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DAILY_RUN) -> DataFrame:
     sources = {t: read_table(spark, tables_dir, t) for t in SOURCE_TABLES}
     return rating_report_run(spark, sources, workspace(spark, "rating_report_run"), run_ts,

@@ -71,9 +71,10 @@ def write_batches(df: DataFrame, root: str, table: str, fmt: str = "parquet", ba
     """Land every batch present in ``df`` (by its ``batch_col``) in one job.
 
     Each batch folder is replaced as a whole, so rerunning a backfill of some
-    batches leaves the others untouched.
+    batches leaves the others untouched. Rows are gathered by batch, so a small batch
+    becomes one file and a large one is written by several tasks.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col)
+    writer = df.hint("rebalance", batch_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(table_path(root, table))
     else:

@@ -10,6 +10,7 @@ version readable and a retried one simply rewrites its own folder.
 from __future__ import annotations
 
 import threading
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ COMMIT_SCHEMA = "version bigint, covers_from string, covers_to string, row_count
 class SnapshotStore:
     """A snapshot table replaced version by version."""
 
-    _lock = threading.Lock()
+    #: One lock per store folder, so that different stores commit side by side.
+    _locks: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -50,6 +52,10 @@ class SnapshotStore:
                .limit(1).collect())
         return row[0].version if row else None
 
+    def version_before(self, label: str) -> int | None:
+        """The newest committed version whose covered range ends before ``label``."""
+        return self.commits().where(F.col("covers_to") < label).agg(F.max("version")).first()[0]
+
     def path(self, version: int) -> str:
         return f"{self.root}/data/version={version}"
 
@@ -64,7 +70,7 @@ class SnapshotStore:
 
     def commit(self, df: DataFrame, covers_from: str | None, covers_to: str | None) -> int:
         """Write ``df`` as the next version, then record it; returns the version."""
-        with self._lock:
+        with self._locks[self.root]:
             head = self.current()
             version = 0 if head is None else head[0] + 1
             df.write.mode("overwrite").parquet(self.path(version))
