@@ -17,7 +17,7 @@ from tidemark.operators.snapshot import as_of, latest_per_key
 from tidemark.operators.union import union_by_name
 from tidemark.plans.snapshots import _latest_sql
 from tidemark.session import workspace
-from tidemark.sources.landing import read_history, table_path, write_batches
+from tidemark.sources.landing import history_schema, read_history, table_path, write_batches
 from tidemark.sources.paths import path_exists
 from tidemark.sources.snapshot_store import SnapshotStore
 from tidemark.sources.tables import KEYS, SOURCE_TABLES, read_table
@@ -97,7 +97,7 @@ def erase_deleted_customers(spark: SparkSession, landing: str, schemas: Mapping,
                             run: str) -> None:
     """Clear the personal columns of deleted customers in every landed batch under ``landing``.
 
-    Other values and all rows stay. The erased histories are first written in full under
+    Other values and all rows stay. The batches concerned are first written in full under
     ``<landing>/_erasure/<run>``, then replace the landed batches. If the job stops, repeat it
     with the same ``run``: a finished copy is taken as it is, so batches that were being
     replaced are restored from it. No readable copy of the erased values remains.
@@ -113,10 +113,14 @@ def erase_deleted_customers(spark: SparkSession, landing: str, schemas: Mapping,
             continue
         rows = read_history(spark, landing, table, schema=schemas[table])
         marked = rows.join(deleted, rows["customer_id"] == deleted["deleted_id"], "left")
+        # Only batches that hold a deleted customer are rewritten; there is one label per run.
+        touched = marked.where("deleted_id IS NOT NULL").select("batch_id").distinct().collect()
         kept = {c: F.when(F.col("deleted_id").isNull(), F.col(c)) for c in personal}
-        write_batches(marked.withColumns(kept).drop("deleted_id"), stage, table)
+        write_batches(marked.where(F.col("batch_id").isin([r.batch_id for r in touched])).withColumns(kept)
+                      .drop("deleted_id"), stage, table)
     for table in PERSONAL_COLUMNS:
-        write_batches(read_history(spark, stage, table, schema=schemas[table]), landing, table)
+        erased = spark.read.schema(history_schema(schemas[table])).parquet(table_path(stage, table))
+        write_batches(erased, landing, table)
 
 
 def run_history_compaction(spark: SparkSession, tables_dir: str, until: str = COMPACT_UNTIL) -> DataFrame:
