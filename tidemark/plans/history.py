@@ -18,6 +18,9 @@ from tidemark.operators.periods import attribute_periods
 from tidemark.operators.snapshot import as_of, latest_per_key, merge_snapshot, prune_for
 from tidemark.plans.reports import late_payment_report
 from tidemark.plans.snapshots import AUDIT_BATCH, _latest_sql, bills_as_of, version_order_sql
+from tidemark.session import workspace
+from tidemark.sources.paths import path_exists
+from tidemark.sources.snapshot_store import SnapshotStore
 from tidemark.sources.tables import read_table
 
 _SENTINEL = "1900-01-01 00:00:00"
@@ -104,13 +107,14 @@ def resume_replay(billing: DataFrame, store, results_path: str) -> DataFrame:
     last stored row, so a stopped replay resumes where it ended. Returns every row so
     far, in batch order.
     """
-    from tidemark.sources.paths import path_exists
-
     spark = billing.sparkSession
     head = store.current()
     last = head[2] if head else None
     new_rows = billing.where(F.col("batch_id") > last) if last else billing
+
     def applied() -> DataFrame:
+        if not path_exists(spark, results_path):
+            return replay_batches(billing.limit(0))
         return spark.read.parquet(results_path).drop("upto").orderBy("batch_id")
 
     batches = new_rows.select("batch_id").distinct()
@@ -153,9 +157,6 @@ def resume_backfill(billing: DataFrame, customers: DataFrame, root: str) -> Data
     per step, written before the states are committed (the per-customer state last),
     so a step cut short is simply redone.
     """
-    from tidemark.sources.paths import path_exists
-    from tidemark.sources.snapshot_store import SnapshotStore
-
     spark = billing.sparkSession
     bills_store = SnapshotStore(spark, f"{root}/bills")
     cust_store = SnapshotStore(spark, f"{root}/customers")
@@ -165,6 +166,8 @@ def resume_backfill(billing: DataFrame, customers: DataFrame, root: str) -> Data
     last = head[2] if head else None
 
     def applied() -> DataFrame:
+        if not path_exists(spark, results):
+            return late_payment_backfill(billing.limit(0), customers.limit(0))
         return spark.read.parquet(results).drop("upto").orderBy("batch_id")
 
     b_cols = prune_for(billing, ["billing_id", "batch_id"], "updated_at", ("batch_id",),
@@ -315,12 +318,17 @@ def run_plan_fee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_replay_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return replay_batches(read_table(spark, tables_dir, "billing"))
+    """Replay every landed batch, keeping the state from which a later replay continues."""
+    root = workspace(spark, "replay_batches")
+    return resume_replay(read_table(spark, tables_dir, "billing"), SnapshotStore(spark, f"{root}/bills"),
+                         f"{root}/rows")
 
 
 def run_late_payment_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_payment_backfill(read_table(spark, tables_dir, "billing"),
-                                 read_table(spark, tables_dir, "customer_information"))
+    """Backfill every landed batch, keeping the states from which a later backfill continues."""
+    return resume_backfill(read_table(spark, tables_dir, "billing"),
+                           read_table(spark, tables_dir, "customer_information"),
+                           workspace(spark, "late_payment_backfill"))
 
 
 # --- reference SQL ----------------------------------------------------------------

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.billing import is_late
 from tidemark.functions.time import ntz
 from tidemark.operators.aggregates import distinct_rows
+from tidemark.operators.joins import join_on_key
 from tidemark.operators.snapshot import latest_per_key
 from tidemark.plans.snapshots import current_bills
 from tidemark.session import workspace
@@ -67,6 +68,14 @@ def fit_and_report(train: DataFrame, key: str, numeric: list[str], categorical:
     return model, auc
 
 
+def _written_once(features: DataFrame, model_path: str | None) -> DataFrame:
+    """Features stored beside the model, so that encoders, fit, holdout and scoring share them."""
+    if not model_path:
+        return features
+    features.write.mode("overwrite").parquet(f"{model_path}/features")
+    return features.sparkSession.read.schema(features.schema).parquet(f"{model_path}/features")
+
+
 def _positive_probability(scored: DataFrame) -> F.Column:
     return vector_to_array(F.col("probability"))[1]
 
@@ -83,16 +92,17 @@ def bill_features(billing: DataFrame, customers: DataFrame, cutoff: dt.datetime
         "billing_id", "customer_id",
         (F.col("due_date") < F.lit(cutoff.date().isoformat()).cast("date")).alias("was_due"),
         is_late().cast("int").alias("was_late"))
-    record = known.where("was_due").groupBy("customer_id").agg(
+    record = known.where("was_due AND customer_id IS NOT NULL").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("hist_bills"), F.sum("was_late").alias("hist_late"))
     own = known.where("was_due").select("billing_id", "customer_id", F.col("was_late").alias("own_late"))
     profile = latest_per_key(customers.where(F.col("updated_at") < before), "customer_id").select(
         "customer_id", "value_segment", "connection_type")
     current = current_bills(billing).select("billing_id", "customer_id", "due_date", "payment_date")
     # The bill's own pre-cutoff state is left out of its customer's record (only when
-    # it was filed under the same customer).
-    f = (current.join(record, "customer_id", "left").join(own, ["billing_id", "customer_id"], "left")
-         .join(profile, "customer_id", "left"))
+    # it was filed under the same customer). Record and profile are joined first, so that
+    # the bills meet them in one null-safe join, whose large customers Spark can split.
+    per_customer = record.join(profile.where("customer_id IS NOT NULL"), "customer_id", "full")
+    f = join_on_key(current.join(own, ["billing_id", "customer_id"], "left"), per_customer, "customer_id", "left")
     n = F.coalesce(F.col("hist_bills"), F.lit(0)) - F.when(F.col("own_late").isNotNull(), 1).otherwise(0)
     late = F.coalesce(F.col("hist_late"), F.lit(0)) - F.coalesce(F.col("own_late"), F.lit(0))
     return f.select(
@@ -105,7 +115,7 @@ def bill_features(billing: DataFrame, customers: DataFrame, cutoff: dt.datetime
 def late_payment_model(billing: DataFrame, customers: DataFrame, model_path: str | None = None,
                        cutoff: dt.datetime = CUTOFF, score_until: dt.date = SCORE_UNTIL) -> DataFrame:
     """Late probability of every current bill due from ``cutoff`` to ``score_until``."""
-    feats = bill_features(billing, customers, cutoff)
+    feats = _written_once(bill_features(billing, customers, cutoff), model_path)
     cut = F.lit(cutoff.date().isoformat()).cast("date")
     train = feats.where(F.col("due_date") < cut).withColumn("label", is_late().cast("double"))
     model, _ = fit_and_report(train, "billing_id", ["log_history", "late_rate"],
@@ -164,7 +174,7 @@ def rating_features(ratings: DataFrame, customers: DataFrame, billing: DataFrame
 def low_rating_model(ratings: DataFrame, customers: DataFrame, billing: DataFrame,
                      model_path: str | None = None, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Probability that each rating created from ``cutoff`` on is low (1 or 2)."""
-    feats = rating_features(ratings, customers, billing).withColumn(
+    feats = _written_once(rating_features(ratings, customers, billing), model_path).withColumn(
         "label", (F.col("rating") <= 2).cast("double"))
     before = ntz(cutoff)
     model, _ = fit_and_report(feats.where(F.col("created_at") < before), "rating_id",
