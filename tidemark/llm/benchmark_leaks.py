@@ -28,10 +28,13 @@ UNITS = (
 
 
 def tagged_tokens(text: Column) -> Column:
-    """Lower-cased words without punctuation; a name starts with @, a unit after a number with %."""
+    """Lower-cased words without punctuation; a name starts with @, a unit after a number with %.
+
+    Patterns start with the character they look for, as looking back at every position is slow.
+    """
     text = F.translate(F.coalesce(text, F.lit("")), "@%", "  ")
-    text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;][ \t])(\p{Lu}\p{Ll}+)", "@$1")
-    text = F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", "")
+    text = F.regexp_replace(text, r"(\p{Lu})(?<=[\p{L}\p{N},;][ \t].)(?=\p{Ll})", "@$1")
+    text = F.regexp_replace(text, r"[.,](?<=\d.)(?=\d)", "")
     text = F.regexp_replace(text, rf"(?i)(?<=\d)[ \t]*({UNITS})\b", " %$1")
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}@%]+", " ")), " ")
 
@@ -72,14 +75,16 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFram
         .select("item_id", F.col("at.position").alias("item_position"), "at.window").distinct(),
         "benchmark_windows",
     )
-    texts = documents.select("doc_id", tagged_tokens(F.col("text")).alias("tokens"))
+    tokens = tagged_tokens(F.col("text")).alias("tokens")
     hits = stored(
-        texts.select("doc_id", F.transform("tokens", _template).alias("template"))
+        documents.select("doc_id", tokens).select("doc_id", F.transform("tokens", _template).alias("template"))
         .select("doc_id", F.inline(_windows(STEP)))
         .join(broadcast_if_small(item_windows), "window")
         .select("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).distinct(),
         "window_hits",
     )
+    # Only documents with a hit are split into tokens again.
+    texts = documents.join(broadcast_if_small(hits.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", tokens)
     here = F.transform("item_tokens", lambda token, i: F.struct(
         token.alias("item"), F.get("tokens", F.col("shift") + i).alias("document")))
     agreeing = F.filter("aligned", lambda x: (_template(x["item"]) == _template(x["document"])) | (_plain(x["item"]) == _plain(x["document"])))
