@@ -15,10 +15,11 @@ from tidemark.llm.tables import broadcast_if_small, stored
 from tidemark.sources.tables import read_table
 
 DIMENSIONS = ("source", "lang", "topic")
-#: First matching pattern names the topic of a text; any other text is "general".
+#: First matching pattern names the topic of a text; any other text is "general". Patterns start
+#: with the characters they look for, so that most positions fail at once.
 TOPICS = {
-    "legal": r"(?i)\b(?:licen[cs]e|copyright|warranty|lizenz|licencia)\b",
-    "contacts": r"[\w.]@[\w-]+\.\w",
+    "legal": r"(?i)(?=[clw])\b(?:licen[cs]e|copyright|warranty|lizenz|licencia)\b",
+    "contacts": r"@(?<=[\w.]@)[\w-]+\.\w",
     "tables": r"\s\|\s",
     "figures": r"\d{3}",
 }
