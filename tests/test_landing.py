@@ -17,6 +17,9 @@ ROWS = [
     (3, "नमस्ते 🙂", -2.25, dt.datetime(2024, 2, 29, 23, 59, 59, 1)),
     (4, "", 0.0, dt.datetime(2024, 3, 1)),
     (5, None, 3.0, dt.datetime(2024, 3, 1)),
+    (6, "\\N", 3.0, None),
+    (7, "\\\\N", None, None),
+    (8, "a\\N", None, None),
 ]
 
 

@@ -37,6 +37,20 @@ CSV_OPTIONS = {
 REPORT_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": ""}
 
 
+def _map_text(df: DataFrame, pattern: str, change: str, batch_col: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name != batch_col]
+    return df.withColumns({name: F.regexp_replace(F.col(f"`{name}`"), pattern, change) for name in texts})
+
+
+def _escape_null_mark(df: DataFrame, batch_col: str) -> DataFrame:
+    """Put a backslash before text that reads like the null mark, so that it isn't taken for null."""
+    return _map_text(df, r"\A(\\+N)\z", r"\\$1", batch_col)
+
+
+def _unescape_null_mark(df: DataFrame, batch_col: str) -> DataFrame:
+    return _map_text(df, r"\A\\(\\+N)\z", "$1", batch_col)
+
+
 class NoHistoryError(FileNotFoundError):
     """Raised when a table has no landed batch."""
 
@@ -59,6 +73,8 @@ def write_delta(
     ``batch_id`` names the batch's partition folder. Rewriting a batch replaces only
     that batch, also when ``df`` has no rows any more.
     """
+    if fmt == "csv":
+        df = _escape_null_mark(df, batch_col)
     writer = df.drop(batch_col).write.mode("overwrite")
     path = batch_path(root, table, batch_id, batch_col)
     if fmt == "csv":
@@ -74,6 +90,8 @@ def write_batches(df: DataFrame, root: str, table: str, fmt: str = "parquet", ba
     batches leaves the others untouched. Rows are gathered by batch, so a small batch
     becomes one file and a large one is written by several tasks.
     """
+    if fmt == "csv":
+        df = _escape_null_mark(df, batch_col)
     writer = df.hint("rebalance", batch_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(table_path(root, table))
@@ -127,6 +145,8 @@ def read_history(
     if schema is not None:
         reader = reader.schema(history_schema(schema, batch_col))
     df = reader.load(path)
+    if fmt == "csv":
+        df = _unescape_null_mark(df, batch_col)
     if batches is not None:
         df = df.where(F.col(batch_col).isin(list(batches)))
     if df.isEmpty():
