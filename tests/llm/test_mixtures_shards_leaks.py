@@ -68,6 +68,21 @@ def test_leaks_are_found_with_new_parameters_but_consistent_slots(spark):
     assert (found[0, 7], found[2, 7]) == (False, True)
 
 
+def _found(spark, items, texts):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.changed_slots for r in find_benchmark_leaks(documents(spark, texts), benchmark).collect()}
+
+
+def test_short_items_are_found_at_every_offset(spark):
+    items = ["What is the capital of France?", "Who wrote Hamlet?", "12 + 35 + 48 = ?", "Which old river flows through the green valley?",
+             "Which small bird sings loudest in the early morning?"]
+    texts = [f"{'Filler ' * offset}words. {item} More text." for item in items for offset in range(4)]
+    assert _found(spark, items, texts) == {(i, i // 4): False for i in range(len(texts))}
+    texts = ["Tell me: What is the capital of Spain?", "Who wrote Faust?", "12 + 35 + 49 = ?", "An old river flows through the valley.", "", None,
+             "We ask What Is The Capital Of France"]
+    assert _found(spark, items, texts) == {(0, 0): True, (6, 0): False}
+
+
 def test_audit_finds_every_damaged_record(spark):
     rows = [(f"f{f}", i * 5000, f"record {f} {i}") for f in range(3) for i in range(400)]
     assert rows[399][1] > RANGE_BYTES
