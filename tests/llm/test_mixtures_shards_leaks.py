@@ -83,6 +83,17 @@ def test_short_items_are_found_at_every_offset(spark):
     assert _found(spark, items, texts) == {(0, 0): True, (6, 0): False}
 
 
+def test_leaks_are_found_with_names_of_other_lengths_and_inserted_words(spark):
+    item = "A train leaves Paris at 30 km and drives 30 km to reach Lyon before the second train from Paris arrives there."
+    longer = item.replace("Paris", "New York")
+    texts = [longer, f"{item} {'Other words follow. ' * 9}{longer}", longer.replace("New York", "Los Angeles", 1)]
+    assert _found(spark, [item], texts) == {(0, 0): True, (1, 0): False}
+    assert _found(spark, [longer], [item, longer.lower()]) == {(0, 0): True, (1, 0): False}
+    item = item.replace("there.", "there with its passengers.")
+    inserted = item.replace("Paris", "Rome").replace("drives", "always drives").replace("second", "very second")
+    assert _found(spark, [item], [inserted, inserted.replace("Rome", "Oslo", 1)]) == {(0, 0): True}
+
+
 def test_audit_finds_every_damaged_record(spark):
     rows = [(f"f{f}", i * 5000, f"record {f} {i}") for f in range(3) for i in range(400)]
     assert rows[399][1] > RANGE_BYTES

@@ -10,7 +10,7 @@ by their words, too, as capitals and runs of numbers can hide their template.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tidemark.llm.tables import broadcast_if_small, stored
 from tidemark.sources.tables import read_table
@@ -30,10 +30,12 @@ UNITS = (
 def tagged_text(text: Column) -> Column:
     """Lower-cased words without punctuation; a name starts with @, a unit after a number with %.
 
+    The words of one name are joined by _, so that a name is one token however long it is.
     Patterns start with the character they look for, as looking back at every position is slow.
     """
     text = F.translate(F.coalesce(text, F.lit("")), "@%_", "   ")
     text = F.regexp_replace(text, r"(\p{Lu})(?<=[\p{L}\p{N},;][ \t].)(?=\p{Ll})", "@$1")
+    text = F.regexp_replace(text, r"(@\p{L}++)[ \t](?=@)", "$1_")
     text = F.regexp_replace(text, r"[.,](?<=\d.)(?=\d)", "")
     text = F.regexp_replace(text, rf"(?i)(?<=\d)[ \t]*({UNITS})\b", " %$1")
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}@%_]+", " "))
@@ -48,12 +50,17 @@ def _plain(text: Column) -> Column:
     return F.translate(text, "_@%", " ")
 
 
-def _windows(tokens: str, lengths: list[int]) -> Column:
+def _hashes(tokens: Column, kind: str) -> Column:
+    """One number per token, as runs of numbers are faster to hash than runs of strings."""
+    return F.transform(tokens, lambda token: F.xxhash64(F.lit(kind), token))
+
+
+def _windows(hashes: str, lengths: list[int]) -> Column:
     """Position and hash of every run of tokens that has one of the lengths."""
     def runs(length: int) -> Column:
-        starts = F.sequence(F.lit(0), F.size(tokens) - length)
-        return F.when(F.size(tokens) >= length, F.transform(starts, lambda i: F.struct(
-            i.alias("position"), F.xxhash64(F.lit(tokens), F.slice(tokens, i + 1, F.lit(length))).alias("window"))))
+        starts = F.sequence(F.lit(0), F.size(hashes) - length)
+        return F.when(F.size(hashes) >= length, F.transform(starts, lambda i: F.struct(
+            i.alias("position"), F.xxhash64(F.slice(hashes, i + 1, F.lit(length))).alias("window"))))
 
     none = F.array().cast("array<struct<position: int, window: bigint>>")
     return F.concat(none, *(F.coalesce(runs(length), none) for length in lengths))
@@ -66,7 +73,8 @@ def _item_windows(items: DataFrame) -> tuple[DataFrame, dict[str, list[int]]]:
     found = []
     for kind, sizes in lengths.items():
         for length in sizes:
-            own = items.where(F.least(F.size(kind), F.lit(WINDOW)) == length).select("item", kind, F.explode(_windows(kind, [length])).alias("at"))
+            own = items.where(F.least(F.size(kind), F.lit(WINDOW)) == length).select("item", kind, _hashes(F.col(kind), kind).alias("hashes"))
+            own = own.select("item", kind, F.explode(_windows("hashes", [length])).alias("at"))
             run = F.slice(kind, F.col("at.position") + 1, F.lit(length))
             if kind == "template":
                 own = own.where(F.size(F.filter(F.array_distinct(run), lambda x: ~x.isin("@", "%", "#"))) >= MIN_WORDS)
@@ -81,6 +89,21 @@ def _item_windows(items: DataFrame) -> tuple[DataFrame, dict[str, list[int]]]:
     return windows, lengths
 
 
+def _alignments(hits: DataFrame) -> DataFrame:
+    """Shifts at which to compare an item with a document: each alone, and all of one occurrence together.
+
+    Inserted or dropped words change the shift inside an occurrence by less than the item's length.
+    """
+    pair = Window.partitionBy("doc_id", "item").orderBy("shift")
+    begins = F.coalesce(F.col("shift") - F.lag("shift").over(pair) >= F.col("n_tokens"), F.lit(True))
+    part = F.struct("shift", "start", "end")
+    together = (
+        hits.withColumn("begins", begins.cast("int")).withColumn("occurrence", F.sum("begins").over(pair))
+        .groupBy("doc_id", "item", "occurrence").agg(F.collect_list(part).alias("parts")).where(F.size("parts") > 1)
+    )
+    return hits.select("doc_id", "item", F.array(part).alias("parts")).union(together.select("doc_id", "item", "parts"))
+
+
 def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
@@ -106,7 +129,8 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFram
     text = tagged_text(F.col("text")).alias("tagged")
     hits = stored(
         documents.select("doc_id", text)
-        .select("doc_id", F.transform(F.split("tagged", " "), _template).alias("template"), F.split(_plain(F.col("tagged")), " ").alias("words"))
+        .select("doc_id", _hashes(F.transform(F.split("tagged", " "), _template), "template").alias("template"),
+                _hashes(F.split(_plain(F.col("tagged")), " "), "words").alias("words"))
         .select("doc_id", F.inline(F.concat(*(_windows(kind, sizes) for kind, sizes in lengths.items()))))
         .join(broadcast_if_small(item_windows), "window")
         .groupBy("doc_id", "item", (F.col("position") - F.col("start")).alias("shift"))
@@ -121,7 +145,8 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFram
         .where(F.contains(F.concat(F.lit(" "), _plain(F.col("tagged")), F.lit(" ")), F.concat(F.lit(" "), "item_text", F.lit(" "))))
         .select("doc_id", "item_id", F.lit(1.0).alias("agreement"), F.lit(False).alias("changed"))
     )
-    alignments = hits.where("shift IS NOT NULL").select("doc_id", "item", F.array(F.struct("shift", "start", "end")).alias("parts"))
+    sized = hits.where("shift IS NOT NULL").join(broadcast_if_small(items.select("item", F.size("item_tokens").alias("n_tokens"))), "item")
+    alignments = stored(_alignments(sized), "alignments")
 
     def agrees(item: Column, document: Column) -> Column:
         return F.coalesce((_template(item) == _template(document)) | (_plain(item) == _plain(document)), F.lit(False))
