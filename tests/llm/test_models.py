@@ -85,7 +85,7 @@ def test_loose_spans_follow_the_votes(spark):
     found = {r.doc_id: r.spans for r in find_personal_data(docs, learn_personal_data(docs)).collect()}
     assert [s.kind for s in found[3]] == ["email", "phone"] and all(s.exact for s in found[3])
     assert not found[201] and not found[202]
-    assert all(not s.exact for s in found[200])
+    assert [(s.kind, s.exact) for s in found[200]] == [("phone", False)]
     assert find_personal_data(documents(spark, []), learn_personal_data(documents(spark, []))).count() == 0
 
 

@@ -49,8 +49,8 @@ _GAZETTEER = {
 CONTEXT_CHARACTERS = 40
 LABELERS = 3
 EM_ROUNDS = 50
-#: The classifier learns from at most this many spans, drawn over the whole corpus.
-SAMPLE_SPANS = 20_000
+#: The classifier learns from all spans, grouped by equal features. If there are more groups than this, so many are drawn.
+SAMPLE_GROUPS = 20_000
 ACCEPTED = 0.9
 FEATURES = 12
 
@@ -143,13 +143,13 @@ class SpanClassifier:
         return 1 / (1 + np.exp(-np.clip(rows @ self.weights, -30, 30)))
 
 
-def train_classifier(rows: np.ndarray, truth: np.ndarray) -> SpanClassifier:
-    """Logistic regression on probable labels, by Newton steps with a small ridge."""
+def train_classifier(rows: np.ndarray, truth: np.ndarray, counts: np.ndarray) -> SpanClassifier:
+    """Logistic regression on probable labels, each row counted so many times, by Newton steps with a small ridge."""
     model = SpanClassifier(np.zeros(rows.shape[1]))
     for _ in range(20):
         predicted = model.probability(rows)
-        slope = rows.T @ (predicted - truth) + model.weights
-        curve = (rows * (predicted * (1 - predicted))[:, None]).T @ rows + np.eye(rows.shape[1])
+        slope = rows.T @ (counts * (predicted - truth)) + model.weights
+        curve = (rows * (counts * predicted * (1 - predicted))[:, None]).T @ rows + np.eye(rows.shape[1])
         model.weights = model.weights - np.linalg.solve(curve, slope)
     return model
 
@@ -181,12 +181,16 @@ def learn_personal_data(documents: DataFrame) -> SpanClassifier | None:
     counts = np.array([row["count"] for row in patterns], float)
     truth = labeler_reliability(np.array([[row[name] for name in names] for row in patterns], float), counts)
     known = {tuple(row[name] for name in names): value for row, value in zip(patterns, truth, strict=True)}
-    share = min(1.0, SAMPLE_SPANS / counts.sum())
-    draw = F.shiftrightunsigned(F.xxhash64(*names, "features"), 11) / F.lit(float(1 << 53))
-    # Equal spans give equal rows, so rows are grouped before they are drawn and weighed by their number.
-    rows = spans.groupBy(*names, "features").count().where((draw < share) | (F.col("count") > 1 / share)).limit(SAMPLE_SPANS).collect()
-    rows = sorted(rows, key=lambda row: (*(row[name] for name in names), row["features"]))
-    return train_classifier(np.array([row["features"] for row in rows]), np.array([known[tuple(row[name] for name in names)] for row in rows]))
+    # Equal spans give equal rows, so rows are grouped and weighed by their number. If there are too many groups, priority
+    # sampling draws them: a group's weight is at least the first priority left out, so that sums stay right on average.
+    chance = (F.shiftrightunsigned(F.xxhash64(*names, "features"), 11) + 0.5) / F.lit(float(1 << 53))
+    groups = spans.groupBy(*names, "features").count().withColumn("priority", F.col("count") / chance)
+    rows = groups.orderBy(F.desc("priority"), *names, "features").limit(SAMPLE_GROUPS + 1).collect()
+    least = rows[SAMPLE_GROUPS]["priority"] if len(rows) > SAMPLE_GROUPS else 0
+    rows = rows[:SAMPLE_GROUPS]
+    return train_classifier(
+        np.array([row["features"] for row in rows]), np.array([known[tuple(row[name] for name in names)] for row in rows]),
+        np.array([max(row["count"], least) for row in rows], float))
 
 
 def find_personal_data(documents: DataFrame, model: SpanClassifier | None) -> DataFrame:
