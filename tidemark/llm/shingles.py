@@ -1,4 +1,4 @@
-"""Distinct five-word shingles of whole texts as 64-bit hashes, computed on Arrow buffers.
+"""Distinct word shingles of whole texts as 64-bit hashes, computed on Arrow buffers.
 
 Words are runs of bytes other than ASCII white space, with A-Z lower-cased. The work is
 vectorised over blocks of documents, so memory follows the block size, not the batch.
@@ -75,23 +75,23 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(hashes), np.searchsorted(starts, offsets)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """One sorted array of distinct shingle hashes per text.
+def shingle_sets(texts: pa.Array, width: int = WORDS_PER_SHINGLE) -> Iterator[np.ndarray]:
+    """One sorted array of distinct hashes per text, of its shingles of `width` words (at most five).
 
-    A text with one to four words has a single shingle, its whole word sequence. A null,
-    empty or blank text has none.
+    A text with fewer words has a single shingle, its whole word sequence. A null, empty
+    or blank text has none.
     """
     for _, data, offsets in text_blocks(texts):
         words, first_word = word_hashes(data, offsets)
-        long_enough = max(0, len(words) - WORDS_PER_SHINGLE + 1)
+        long_enough = max(0, len(words) - width + 1)
         shingles = np.zeros(long_enough, np.uint64)
-        for i, weight in enumerate(_WORD_WEIGHTS):
+        for i, weight in enumerate(_WORD_WEIGHTS[:width]):
             shingles += words[i : i + long_enough] * weight
         shingles = mix(shingles)
         for first, last in zip(first_word[:-1], first_word[1:], strict=True):
             count = last - first
-            if count >= WORDS_PER_SHINGLE:
-                yield np.unique(shingles[first : last - WORDS_PER_SHINGLE + 1])
+            if count >= width:
+                yield np.unique(shingles[first : last - width + 1])
             elif count:
                 whole = (words[first:last] * _WORD_WEIGHTS[:count]).sum(dtype=np.uint64, keepdims=True)
                 yield mix(whole + np.uint64(count))
