@@ -104,17 +104,29 @@ def test_a_replay_step_repeated_after_a_crash_adds_no_rows(spark):
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_a_resumed_backfill_equals_the_one_pass_backfill(spark, tables):
+def test_a_late_report_caught_up_in_steps_equals_a_full_recount(spark, monkeypatch, tables):
     import tempfile
 
     from tests.helpers import data_dir
-    from tidemark.plans.history import late_payment_backfill, resume_backfill
+    from tidemark.operators.snapshot import latest_per_key
+    from tidemark.plans.late_changes import LateReport
+    from tidemark.plans.reports import late_payment_report
 
     billing = spark.read.parquet(f"{data_dir(tables)}/billing.parquet")
     customers = spark.read.parquet(f"{data_dir(tables)}/customer_information.parquet")
-    root = tempfile.mkdtemp(prefix="backfill-")
-    cut = "20240630_235959"
-    # Stop at the end of June, then resume with everything landed since.
-    resume_backfill(billing.where(F.col("batch_id") <= cut), customers.where(F.col("batch_id") <= cut), root)
-    resumed = resume_backfill(billing, customers, root)
-    assert [tuple(r) for r in resumed.collect()] == [tuple(r) for r in late_payment_backfill(billing, customers).collect()]
+    until = lambda day: [df.where(F.col("batch_id") <= f"2024{day}_235959") for df in (billing, customers)]
+    rows = lambda df: sorted(map(str, df.collect()))
+    steps = LateReport(spark, tempfile.mkdtemp(prefix="late-"), buckets=8)
+    steps.advance(*until("0630"))
+    # The next run stops before its last write, and the run after it has more to catch up.
+    with monkeypatch.context() as stopped, pytest.raises(OSError):
+        stopped.setattr(steps.counts, "merge", lambda *_, **__: (_ for _ in ()).throw(OSError("stopped for the test")))
+        steps.advance(*until("0715"))
+    steps.advance(*until("0801"))
+    steps.advance(billing, customers)
+    steps.advance(billing, customers)
+    once = LateReport(spark, tempfile.mkdtemp(prefix="late-"))
+    once.advance(billing, customers)
+    assert rows(steps.changes()) == rows(once.changes()) and rows(steps.totals()) == rows(once.totals())
+    recount = late_payment_report(latest_per_key(billing, "billing_id"), latest_per_key(customers, "customer_id"))
+    assert rows(steps.report()) == rows(recount)

@@ -1,8 +1,10 @@
 """Erasure of personal data in landed histories. All names and numbers are made up."""
 
 import datetime as dt
+import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from tidemark.plans import retention
@@ -57,6 +59,20 @@ def test_a_stopped_erasure_loses_no_row_and_finishes_when_repeated(spark, monkey
         assert [r.imei for r in got["device_information"]] == ["000"]
 
 
+def test_two_erasures_leave_no_erased_value_in_any_file(spark):
+    landing = tempfile.mkdtemp(prefix="erasure-")
+    histories = _histories(spark)
+    for table, rows in histories.items():
+        write_batches(rows, landing, table)
+    schemas = {t: rows.schema for t, rows in histories.items()}
+    deleted = lambda *ids: spark.createDataFrame([(i, T(2024, 12, 1)) for i in ids], "customer_id bigint, deleted_at timestamp_ntz")
+    retention.erase_deleted_customers(spark, landing, schemas, deleted(1), "r1")
+    retention.erase_deleted_customers(spark, landing, schemas, deleted(1, 2), "r2")
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(landing) for name in names if name.endswith(".parquet")]
+    left = {str(v) for f in files for row in pq.read_table(f).to_pylist() for v in row.values()}
+    assert "Cy" in left and not left & {"Ann", "a@example.org", "Road 1", "Road 2", "Bo", "b@example.org", "call me"}
+
+
 def test_folding_in_two_steps_equals_folding_at_once(spark):
     customers = _histories(spark)["customer_information"]
     once = retention.fold_history(customers, "customer_id", "b2")

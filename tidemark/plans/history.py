@@ -63,7 +63,7 @@ def plan_fee_history(plans: DataFrame) -> DataFrame:
     return attribute_periods(plans, "tier", ["monthly_fee", "data_limit_gb"])
 
 
-def _state_changes(df: DataFrame, key: str) -> DataFrame:
+def state_changes(df: DataFrame, key: str) -> DataFrame:
     """Rows that became the current version of their key, one per (key, batch) at most.
 
     Adds ``__first`` (the key's first state) and the previous state's columns as
@@ -84,7 +84,7 @@ def _state_changes(df: DataFrame, key: str) -> DataFrame:
 
 def replay_batches(billing: DataFrame) -> DataFrame:
     """Per batch in label order: bills in the state, bills changed by it, late bills."""
-    changes = _state_changes(billing.withColumn("__late", is_late().cast("int")), "billing_id")
+    changes = state_changes(billing.withColumn("__late", is_late().cast("int")), "billing_id")
     prev_late = F.coalesce(F.col("__prev.__late"), F.lit(0))
     changed = F.col("__first") | ~F.col("__content").eqNullSafe(F.col("__prev"))
     per_batch = changes.groupBy("batch_id").agg(
@@ -93,7 +93,7 @@ def replay_batches(billing: DataFrame) -> DataFrame:
         F.sum(F.col("__late") - prev_late).alias("late_delta"),
     )
     batches = billing.select("batch_id").distinct()
-    totals = _running_totals(batches, per_batch, {"bills": "new_keys", "late_bills": "late_delta"}, ["changed"])
+    totals = running_totals(batches, per_batch, {"bills": "new_keys", "late_bills": "late_delta"}, ["changed"])
     return totals.select("batch_id", "bills", "changed", "late_bills")
 
 
@@ -124,7 +124,7 @@ def resume_replay(billing: DataFrame, store, results_path: str) -> DataFrame:
              if last and path_exists(spark, results_path) else [])
     base_bills, base_late = (prior[0].bills, prior[0].late_bills) if prior else (0, 0)
     state = store.read(head[0]).select(*billing.columns) if head else billing.limit(0)
-    changes = _state_changes(state.unionByName(new_rows).withColumn("__late", is_late().cast("int")), "billing_id")
+    changes = state_changes(state.unionByName(new_rows).withColumn("__late", is_late().cast("int")), "billing_id")
     changes = changes.where(F.col("batch_id") > last) if last else changes
     prev_late = F.coalesce(F.col("__prev.__late"), F.lit(0))
     changed = F.col("__first") | ~F.col("__content").eqNullSafe(F.col("__prev"))
@@ -133,7 +133,7 @@ def resume_replay(billing: DataFrame, store, results_path: str) -> DataFrame:
         F.count_if(changed).alias("changed"),
         F.sum(F.col("__late") - prev_late).alias("late_delta"),
     )
-    totals = _running_totals(batches, per_batch, {"bills": "new_keys", "late_bills": "late_delta"}, ["changed"])
+    totals = running_totals(batches, per_batch, {"bills": "new_keys", "late_bills": "late_delta"}, ["changed"])
     rows = totals.select("batch_id", (F.col("bills") + F.lit(base_bills)).cast("bigint").alias("bills"), "changed",
                          (F.col("late_bills") + F.lit(base_late)).cast("bigint").alias("late_bills"))
     newest = batches.agg(F.max("batch_id")).first()[0]
@@ -146,99 +146,8 @@ def resume_replay(billing: DataFrame, store, results_path: str) -> DataFrame:
     return applied()
 
 
-def resume_backfill(billing: DataFrame, customers: DataFrame, root: str) -> DataFrame:
-    """:func:`late_payment_backfill` that resumes from the last finished batch.
-
-    Kept under ``root``: the bill and customer states and, per customer, the late
-    count and whether the current record has both a segment and a connection type,
-    each as a versioned snapshot naming the last batch it covers. Only batches after
-    that one are read; their changes are found against the stored states and the
-    per-customer figures and totals continue from the stored ones. Rows go to a folder
-    per step, written before the states are committed (the per-customer state last),
-    so a step cut short is simply redone.
-    """
-    spark = billing.sparkSession
-    bills_store = SnapshotStore(spark, f"{root}/bills")
-    cust_store = SnapshotStore(spark, f"{root}/customers")
-    owner_store = SnapshotStore(spark, f"{root}/per_customer")
-    results = f"{root}/rows"
-    head = owner_store.current()
-    last = head[2] if head else None
-
-    def applied() -> DataFrame:
-        if not path_exists(spark, results):
-            return late_payment_backfill(billing.limit(0), customers.limit(0))
-        return spark.read.parquet(results).drop("upto").orderBy("batch_id")
-
-    b_cols = prune_for(billing, ["billing_id", "batch_id"], "updated_at", ("batch_id",),
-                       ["customer_id", "payment_date", "due_date"]).columns
-    c_cols = prune_for(customers, ["customer_id", "batch_id"], "updated_at", ("batch_id",),
-                       ["value_segment", "connection_type"]).columns
-    newer = (lambda df: df.where(F.col("batch_id") > last)) if last else (lambda df: df)
-    new_b, new_c = newer(billing).select(*b_cols), newer(customers).select(*c_cols)
-    batches = new_b.select("batch_id").union(new_c.select("batch_id")).distinct()
-    if batches.isEmpty():
-        return applied()
-
-    def state_at(store, cols, like):
-        v = store.version_covering(last)
-        return store.read(v).select(*cols) if v is not None else like.limit(0)
-
-    bill_state, cust_state = state_at(bills_store, b_cols, new_b), state_at(cust_store, c_cols, new_c)
-    bills = _state_changes(bill_state.unionByName(new_b).withColumn("__late", is_late().cast("int")), "billing_id")
-    bills = newer(bills)
-    add = bills.select("customer_id", "batch_id", F.col("__late").alias("late_delta"))
-    remove = bills.where(~F.col("__first")).select(
-        F.col("__prev.customer_id").alias("customer_id"), "batch_id", (-F.col("__prev.__late")).alias("late_delta"))
-    late_events = add.unionByName(remove).where(F.col("customer_id").isNotNull() & (F.col("late_delta") != 0))
-    cust = newer(_state_changes(cust_state.unionByName(new_c), "customer_id")).where(
-        F.col("customer_id").isNotNull()).select(
-        "customer_id", "batch_id",
-        (F.col("value_segment").isNotNull() & F.col("connection_type").isNotNull()).alias("valid"))
-    seed_label = last or ""
-    seed = (owner_store.read(head[0]).select("customer_id", F.lit(seed_label).alias("batch_id"),
-                                             F.col("late_count").alias("late_delta"), "valid")
-            if head else spark.createDataFrame([], "customer_id bigint, batch_id string, late_delta bigint, "
-                                                   "valid boolean"))
-    events = (late_events.withColumn("valid", F.lit(None).cast("boolean"))
-              .unionByName(cust.withColumn("late_delta", F.lit(None).cast("bigint")))
-              .unionByName(seed)
-              .groupBy("customer_id", "batch_id")
-              .agg(F.sum("late_delta").alias("late_delta"), F.max("valid").alias("valid")))
-    w = Window.partitionBy("customer_id").orderBy("batch_id")
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    state = events.select(
-        "customer_id", "batch_id",
-        F.coalesce(F.sum("late_delta").over(running), F.lit(0)).cast("bigint").alias("late_count"),
-        F.coalesce(F.last("valid", ignorenulls=True).over(running), F.lit(False)).alias("valid"),
-    )
-    contrib = state.select(
-        "customer_id", "batch_id", "late_count", "valid",
-        (F.col("valid") & (F.col("late_count") > 0)).cast("int").alias("rows_now"),
-        F.when(F.col("valid"), F.col("late_count")).otherwise(0).alias("late_now"))
-    deltas = newer(contrib.select(
-        "batch_id",
-        (F.col("rows_now") - F.coalesce(F.lag("rows_now").over(w), F.lit(0))).alias("rows_delta"),
-        (F.col("late_now") - F.coalesce(F.lag("late_now").over(w), F.lit(0))).alias("late_total_delta"),
-    )).groupBy("batch_id").agg(F.sum("rows_delta").alias("rows_delta"),
-                               F.sum("late_total_delta").alias("late_total_delta"))
-    prior = (applied().where(F.col("batch_id") <= last).orderBy(F.col("batch_id").desc()).limit(1).collect()
-             if last and path_exists(spark, results) else [])
-    base_rows, base_late = (prior[0].report_rows, prior[0].late_total) if prior else (0, 0)
-    totals = _running_totals(batches, deltas, {"report_rows": "rows_delta", "late_total": "late_total_delta"}, [])
-    rows = totals.select("batch_id", (F.col("report_rows") + F.lit(base_rows)).cast("bigint").alias("report_rows"),
-                         (F.col("late_total") + F.lit(base_late)).cast("bigint").alias("late_total"))
-    newest = batches.agg(F.max("batch_id")).first()[0]
-    rows.write.mode("overwrite").parquet(f"{results}/upto={newest}")
-    owners = latest_per_key(contrib, "customer_id", order_by="batch_id", tiebreak=(), total=False).select(
-        "customer_id", "late_count", "valid")
-    bills_store.commit(merge_snapshot(bill_state, new_b, "billing_id"), None, newest)
-    cust_store.commit(merge_snapshot(cust_state, new_c, "customer_id"), None, newest)
-    owner_store.commit(owners, None, newest)
-    return applied()
-
-
-def _running_totals(batches: DataFrame, per_batch: DataFrame, running: dict[str, str], plain: list[str]) -> DataFrame:
+def running_totals(batches: DataFrame, per_batch: DataFrame, running: dict[str, str], plain: list[str]) -> DataFrame:
+    """Running sums of per-batch figures over all batches, and plain figures beside them."""
     # One row per batch label: the list of runs, not the data, goes through this window.
     timeline = batches.join(per_batch, "batch_id", "left").na.fill(0, subset=list(running.values()) + plain)
     w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -250,49 +159,6 @@ def _running_totals(batches: DataFrame, per_batch: DataFrame, running: dict[str,
     return out.orderBy("batch_id")
 
 
-def late_payment_backfill(billing: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per batch of either table: the late-payment report's row count and total after it."""
-    # Only the columns the report reads (and those ranked before them) take part.
-    bill_cols = prune_for(billing, ["billing_id", "batch_id"], "updated_at", ("batch_id",),
-                          ["customer_id", "payment_date", "due_date"])
-    bills = _state_changes(bill_cols.withColumn("__late", is_late().cast("int")), "billing_id")
-    # Each bill state change moves its late flag from the old owner to the new one.
-    add = bills.select("customer_id", "batch_id", F.col("__late").alias("late_delta"))
-    remove = bills.where(~F.col("__first")).select(
-        F.col("__prev.customer_id").alias("customer_id"), "batch_id", (-F.col("__prev.__late")).alias("late_delta"))
-    late_events = (add.unionByName(remove).where(F.col("customer_id").isNotNull() & (F.col("late_delta") != 0))
-                   .groupBy("customer_id", "batch_id").agg(F.sum("late_delta").alias("late_delta")))
-    cust_cols = prune_for(customers, ["customer_id", "batch_id"], "updated_at", ("batch_id",),
-                          ["value_segment", "connection_type"])
-    cust = _state_changes(cust_cols, "customer_id").where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "batch_id",
-        (F.col("value_segment").isNotNull() & F.col("connection_type").isNotNull()).alias("valid"))
-    events = (late_events.withColumn("valid", F.lit(None).cast("boolean"))
-              .unionByName(cust.withColumn("late_delta", F.lit(None).cast("bigint")))
-              .groupBy("customer_id", "batch_id")
-              .agg(F.sum("late_delta").alias("late_delta"), F.max("valid").alias("valid")))
-    w = Window.partitionBy("customer_id").orderBy("batch_id")
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    state = events.select(
-        "customer_id", "batch_id",
-        F.coalesce(F.sum("late_delta").over(running), F.lit(0)).alias("late_count"),
-        F.coalesce(F.last("valid", ignorenulls=True).over(running), F.lit(False)).alias("valid"),
-    )
-    state = state.select(
-        "customer_id", "batch_id",
-        (F.col("valid") & (F.col("late_count") > 0)).cast("int").alias("rows_now"),
-        F.when(F.col("valid"), F.col("late_count")).otherwise(0).alias("late_now"),
-    )
-    deltas = state.select(
-        "batch_id",
-        (F.col("rows_now") - F.coalesce(F.lag("rows_now").over(w), F.lit(0))).alias("rows_delta"),
-        (F.col("late_now") - F.coalesce(F.lag("late_now").over(w), F.lit(0))).alias("late_total_delta"),
-    ).groupBy("batch_id").agg(F.sum("rows_delta").alias("rows_delta"),
-                              F.sum("late_total_delta").alias("late_total_delta"))
-    batches = billing.select("batch_id").union(customers.select("batch_id")).distinct()
-    return _running_totals(batches, deltas, {"report_rows": "rows_delta", "late_total": "late_total_delta"}, [])
-
-
 # --- runners ----------------------------------------------------------------------
 
 #: Second audit point: the state after the last batch of September 2024.
@@ -324,13 +190,6 @@ def run_replay_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
                          f"{root}/rows")
 
 
-def run_late_payment_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill every landed batch, keeping the states from which a later backfill continues."""
-    return resume_backfill(read_table(spark, tables_dir, "billing"),
-                           read_table(spark, tables_dir, "customer_information"),
-                           workspace(spark, "late_payment_backfill"))
-
-
 # --- reference SQL ----------------------------------------------------------------
 
 _LATE = "NOT COALESCE(payment_date <= due_date, FALSE)"
@@ -401,25 +260,6 @@ SELECT at_batch AS batch_id, COUNT(*) AS bills, COUNT(*) FILTER (WHERE changed)
 FROM cmp GROUP BY at_batch ORDER BY at_batch
 """
 
-LATE_PAYMENT_BACKFILL_SQL = """
-WITH batches AS (SELECT batch_id FROM billing UNION SELECT batch_id FROM customer_information),
-b AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY at_batch, billing_id ORDER BY
-        """ + version_order_sql("billing", "billing_id") + """) AS rn
-      FROM (SELECT bt.batch_id AS at_batch, h.* FROM batches bt JOIN billing h ON h.batch_id <= bt.batch_id))
-      WHERE rn = 1),
-c AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY at_batch, customer_id ORDER BY
-        """ + version_order_sql("customer_information", "customer_id") + """) AS rn
-      FROM (SELECT bt.batch_id AS at_batch, h.* FROM batches bt JOIN customer_information h
-            ON h.batch_id <= bt.batch_id)) WHERE rn = 1),
-g AS (SELECT b.at_batch, b.customer_id, c.value_segment, c.connection_type, COUNT(*) AS n
-      FROM b JOIN c ON b.at_batch = c.at_batch AND b.customer_id IS NOT DISTINCT FROM c.customer_id
-      WHERE NOT COALESCE(b.payment_date <= b.due_date, FALSE) AND b.customer_id IS NOT NULL
-        AND c.value_segment IS NOT NULL AND c.connection_type IS NOT NULL
-      GROUP BY 1, 2, 3, 4)
-SELECT bt.batch_id, COUNT(g.n) AS report_rows, COALESCE(SUM(g.n), 0) AS late_total
-FROM batches bt LEFT JOIN g ON g.at_batch = bt.batch_id GROUP BY bt.batch_id ORDER BY bt.batch_id
-"""
-
 _PLAN_ORDER = ("updated_at ASC NULLS LAST, batch_id ASC NULLS FIRST, plan_version ASC NULLS FIRST, "
                "monthly_fee ASC NULLS FIRST, data_limit_gb ASC NULLS FIRST, description ASC NULLS FIRST, "
                "created_at ASC NULLS FIRST")

@@ -32,6 +32,7 @@ from tidemark.plans.extract import (
 from tidemark.plans.reports import avg_bill_by_tier, late_payment_report, rating_by_connection
 from tidemark.plans.snapshots import _latest_sql, current_bills, current_customers
 from tidemark.session import workspace
+from tidemark.sources.bucketed_store import BucketedStore
 from tidemark.sources.landing import (
     count_report,
     history_schema,
@@ -64,19 +65,17 @@ def publish(df: DataFrame, root: str, name: str, label: str, headers: dict[str,
     return path, count_report(df.sparkSession, path)
 
 
-def advance_snapshot(store: SnapshotStore, delta: DataFrame | None, history: DataFrame | None, key: str,
-                     label: str) -> DataFrame:
-    """Merge the delta of run ``label`` into the snapshot stored by the runs before it.
+def advance_snapshot(store: BucketedStore, delta: DataFrame, history: DataFrame | None, label: str) -> DataFrame:
+    """Merge the delta of run ``label`` into the buckets of the stored snapshot that it touches.
 
     A rerun starts from the same earlier snapshot, so a corrected delta replaces the old
-    one. ``history`` seeds the first snapshot; without a delta the stored one is kept.
+    one. ``history`` seeds the first snapshot.
     """
-    before = store.version_before(label)
-    if before is not None and delta is None:
-        return store.read(before)
-    rows = [store.read(before) if before is not None else history, delta]
-    merged = latest_per_key(union_by_name([r for r in rows if r is not None]), key)
-    return store.read(store.commit(merged, None, label))
+    before = store.version(before=label)
+    if history is not None and before < 0:
+        delta = delta.unionByName(history)
+    store.merge(delta, label, before)
+    return store.read()
 
 
 def billing_reports_run(
@@ -98,10 +97,9 @@ def billing_reports_run(
     results = {r.table_name: r for r in backup_tables(landing, sources, run_ts, parallelism=len(sources))}
 
     def snapshot(table: str) -> DataFrame:
-        result = results[table]
-        base = history[table] if history else sources[table].limit(0)
-        delta = extracted_rows(landing, sources[table], result).drop(EXTRACT_BATCH) if result.row_count else None
-        return advance_snapshot(SnapshotStore(spark, f"{root}/snapshots/{table}"), delta, base, KEYS[table], label)
+        delta = extracted_rows(landing, sources[table], results[table]).drop(EXTRACT_BATCH)
+        store = BucketedStore(spark, f"{root}/snapshots/{table}", sources[table].schema, KEYS[table])
+        return advance_snapshot(store, delta, history[table] if history else None, label)
 
     # The three snapshots, and then the two reports, are independent Spark jobs; they
     # run side by side so a cluster is not left idle between them.

@@ -100,7 +100,8 @@ def erase_deleted_customers(spark: SparkSession, landing: str, schemas: Mapping,
     Other values and all rows stay. The batches concerned are first written in full under
     ``<landing>/_erasure/<run>``, then replace the landed batches. If the job stops, repeat it
     with the same ``run``: a finished copy is taken as it is, so batches that were being
-    replaced are restored from it. No readable copy of the erased values remains.
+    replaced are restored from it. In the end the copies are emptied, because customers erased
+    by a later run may still be readable in them.
     """
     stage = f"{landing}/_erasure/{run}"
     gone = f"{stage}/deleted_customers"
@@ -121,6 +122,9 @@ def erase_deleted_customers(spark: SparkSession, landing: str, schemas: Mapping,
     for table in PERSONAL_COLUMNS:
         erased = spark.read.schema(history_schema(schemas[table])).parquet(table_path(stage, table))
         write_batches(erased, landing, table)
+    for table in PERSONAL_COLUMNS:
+        empty = spark.createDataFrame([], history_schema(schemas[table]))
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table_path(stage, table))
 
 
 def run_history_compaction(spark: SparkSession, tables_dir: str, until: str = COMPACT_UNTIL) -> DataFrame:

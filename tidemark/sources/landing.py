@@ -183,6 +183,18 @@ def write_report(
     return path
 
 
+def write_reports(df: DataFrame, root: str, name: str, headers: dict[str, str] | None = None) -> str:
+    """Publish the reports of many runs in one job, each under the label in its rows' ``batch_id``.
+
+    Republishing some labels replaces those only. Returns the report's folder.
+    """
+    path = f"{root.rstrip('/')}/{name}"
+    out = df.select(*[F.col(c).alias((headers or {}).get(c, c)) for c in df.columns]).hint("rebalance", "batch_id")
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+    writer.options(**REPORT_CSV_OPTIONS).csv(path)
+    return path
+
+
 def count_report(spark: SparkSession, path: str, fmt: str = "csv") -> int:
     reader = spark.read.format(fmt)
     if fmt == "csv":
