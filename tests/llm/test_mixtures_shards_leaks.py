@@ -4,7 +4,7 @@ import pytest
 
 from tidemark.llm.benchmark_leaks import find_benchmark_leaks
 from tidemark.llm.fixity import RANGE_BYTES, audit_replicas, merkle_tree
-from tidemark.llm.mixing import mix_documents
+from tidemark.llm.mixing import mix_documents, rake, target_gaps
 from tidemark.llm.shards import assign_shards
 from tests.llm.test_duplicates_and_lines import documents
 
@@ -29,13 +29,26 @@ def test_mixture_meets_its_targets(spark, corpus):
     assert sum(r.n_tokens for r in rows if r.drawn) / expected == pytest.approx(1, abs=0.08)
 
 
+def test_targets_beyond_the_supply_are_reported(spark):
+    cells = spark.createDataFrame([("a", 10.0), ("b", 90.0)], "source string, n_tokens double")
+    wanted = {"source": spark.createDataFrame([("a", 0.5), ("b", 0.5)], "source string, share double")}
+    gaps = target_gaps(rake(cells, wanted, budget=0.5), wanted).collect()
+    assert [tuple(r) for r in gaps] == [("source", "a", 25.0, 10.0)]
+    assert target_gaps(rake(cells, wanted, budget=0.1), wanted).count() == 0
+
+
+def test_tokens_are_words_between_any_white_space(spark):
+    found = mix_documents(documents(spark, ["\na b\n", " \t", None, "one"])).collect()
+    assert sorted((r.document.doc_id, r.n_tokens) for r in found) == [(0, 2), (1, 1), (2, 1), (3, 1)]
+
+
 def test_shards_are_even_gapless_and_move_little(corpus):
     def placed(n):
         return {r.document.doc_id: r for r in assign_shards(corpus, n).collect()}
 
     eight, nine = placed(8), placed(9)
     loads = [sum(r["size"] for r in eight.values() if r.shard == s) for s in range(8)]
-    assert len(eight) == 4000 and max(loads) <= 1.02 * min(loads)
+    assert len(eight) == 4000 and max(loads) <= 1.01 * min(loads)
     for shard in range(8):
         slots = sorted(r.slot for r in eight.values() if r.shard == shard)
         assert slots == list(range(len(slots)))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tidemark.llm.languages import fit_languages, identify_languages
-from tidemark.llm.personal_data import exact_spans, find_personal_data, labeler_reliability, learn_personal_data, passes_luhn
+from tidemark.llm.personal_data import exact_spans, find_personal_data, labeler_reliability, learn_personal_data, loose_spans, passes_luhn
 from tidemark.llm.quality import learn_quality, score_quality
 from tests.llm.test_duplicates_and_lines import documents
 
@@ -34,7 +34,7 @@ def test_languages_of_unseen_texts(labelled):
 
 def test_texts_without_letters_and_without_labels(spark, labelled):
     model = fit_languages(labelled)
-    odd = documents(spark, [None, "", "12 34 !!", "the house " * 20_000])
+    odd = documents(spark, [None, "", "12 34 !! ½ ²", "the house " * 20_000])
     assert [(r.lang_pred, r.rejected) for r in identify_languages(odd, model).orderBy("doc_id").collect()] == [
         ("und", True), ("und", True), ("und", True), ("en", False)]
     assert identify_languages(documents(spark, []), fit_languages(documents(spark, []))).count() == 0
@@ -77,6 +77,17 @@ def test_long_runs_take_linear_time():
         exact_spans(run * 200_000)
 
 
+def test_texts_full_of_spans_take_linear_time():
+    """Made-up numbers; comparing all pairs of spans would take minutes."""
+    text = "call +1 212 555 0100 or 212-555-0199, mail a@b.cd or a (at) b.cd; " * 20_000
+    exact = exact_spans(text)
+    loose = loose_spans(text, exact)
+    assert (len(exact), len(loose)) == (40_000, 40_000)
+    short = exact[:300]
+    overlaps = lambda start, end: any(a < end and start < b for _, a, b in short)
+    assert loose_spans(text[:9000], short) == [x for x in loose_spans(text[:9000], []) if not overlaps(*x[1:])]
+
+
 def test_loose_spans_follow_the_votes(spark):
     """Made-up addresses and numbers; the loose ones lack a country code or spell out a sign."""
     texts = [f"Please call phone +1 (212) 555-{i:04d} or mail ann{i}@example.com today" for i in range(200)]

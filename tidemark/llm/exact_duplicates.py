@@ -83,13 +83,15 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         "fingerprints",
     )
     same = ["fingerprint", "n_bytes"]
-    repeated = marks.groupBy(*same).count().where("count > 1 AND n_bytes > 0").select(*same)
+    # Aggregates are stored before they are joined, so that Spark can split a fingerprint shared by very many rows.
+    repeated = stored(marks.groupBy(*same).count().where("count > 1 AND n_bytes > 0").select(*same), "repeated_fingerprints")
     suspects = marks.join(repeated, same).select("doc_id", *same).distinct()
-    chunk = F.substring(F.col("text").cast("binary"), F.col("chunk") * CHUNK_BYTES + 1, F.lit(CHUNK_BYTES))
+    # The text becomes an array of its chunks before rows are made of them, so no row carries more than a chunk.
+    numbers = F.sequence(F.lit(0), ((F.col("n_bytes") - 1) / CHUNK_BYTES).cast("int"))
+    chunks = F.transform(numbers, lambda i: F.substring("bytes", i * CHUNK_BYTES + 1, F.lit(CHUNK_BYTES)))
     differing = stored(
         texts.join(suspects, "doc_id").where(F.octet_length("text") == F.col("n_bytes"))
-        .select(*same, "text", F.explode(F.sequence(F.lit(0), ((F.col("n_bytes") - 1) / CHUNK_BYTES).cast("int"))).alias("chunk"))
-        .select(*same, "chunk", chunk.alias("part"))
+        .select(*same, F.col("text").cast("binary").alias("bytes")).select(*same, F.posexplode(chunks).alias("chunk", "part"))
         .groupBy(*same, "chunk").agg(F.min("part").alias("low"), F.max("part").alias("high"))
         .where("low <> high").select(*same, F.lit(True).alias("differs")).distinct(),
         "fingerprint_collisions",
@@ -97,7 +99,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     marks = marks.join(broadcast_if_small(differing), same, "left")
     # A group with differing chunks is divided by its texts' digests; all others stay whole.
     marks = marks.withColumn("part", F.when(F.col("differs"), F.col("text_sha256")).otherwise(""))
-    groups = marks.groupBy(*same, "part").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = stored(marks.groupBy(*same, "part").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "equal_texts")
     return marks.join(groups, [*same, "part"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 

@@ -33,7 +33,12 @@ LEARNING_RATE = 1.0
 REJECTED = 0.001
 UNKNOWN = "und"
 PREDICTION = StructType().add("lang_pred", StringType()).add("score", DoubleType()).add("rejected", BooleanType())
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; signs such as superscript digits and fractions are none."""
+    return any(match[0].isalpha() for match in _LETTER_OR_NUMBER.finditer(text or ""))
 
 
 def text_averages(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -119,7 +124,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf(PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:
         scores = np.concatenate([np.zeros((0, len(model.languages))), *(model.probabilities(x) for x in text_averages(texts))])
-        written = np.array([bool(text.as_py() and _LETTER.search(text.as_py())) for text in texts], bool)
+        written = np.array([has_letter(text.as_py()) for text in texts], bool)
         best = np.where(written, scores.max(axis=1, initial=0), 0)
         names = np.where(written, np.array(model.languages, object)[scores.argmax(axis=1)], UNKNOWN)
         return pa.StructArray.from_arrays(

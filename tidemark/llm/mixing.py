@@ -72,6 +72,19 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], budget: float = BUD
     return fitted
 
 
+def target_gaps(fitted: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """What a fit of `rake` leaves open: `dimension`, `value`, tokens `wanted` and `fitted` where they differ.
+
+    Targets beyond the supply and a fit that ran out of rounds show here.
+    """
+    rows = None
+    for name in targets:
+        sums = fitted.groupBy(F.lit(name).alias("dimension"), F.col(name).alias("value")).agg(
+            F.max(F.col("aim") * F.col(f"share_{name}")).alias("wanted"), F.sum("n_fitted").alias("fitted"))
+        rows = rows.union(sums) if rows else sums
+    return rows.where(F.abs(F.col("wanted") - F.col("fitted")) > F.greatest(F.lit(1.0), F.col("wanted") * 2 * TOLERANCE))
+
+
 def mix_documents(
     documents: DataFrame, targets: Mapping[str, DataFrame] | None = None, budget: float = BUDGET, seed: int = SEED
 ) -> DataFrame:
@@ -82,7 +95,7 @@ def mix_documents(
     draws the same rows. Null sources and languages are values of their own; a text without
     words counts as one token. An empty table gives an empty result.
     """
-    words = F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+")).cast("double")
+    words = F.greatest(F.lit(1), F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))).cast("double")
     measured = documents.select(
         F.struct("*").alias("document"), "source", "lang", topic(F.coalesce("text", F.lit(""))).alias("topic"), words.alias("n_tokens"))
     cells = stored(measured.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")), "mixture_cells")

@@ -11,6 +11,7 @@ and the looser spans that it accepts are reported too.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -92,11 +93,21 @@ def loose_spans(text: str, exact: list[tuple[str, int, int]]) -> list[tuple[str,
     """Further candidate spans that overlap no exact one."""
     if not ("@" in text or "at" in text or any(map(text.__contains__, "0123456789"))):
         return []
-    return [
-        (kind, match.start(), match.end())
-        for kind, pattern in _LOOSE.items() for match in pattern.finditer(text)
-        if not any(start < match.end() and match.start() < end for _, start, end in exact)
-    ]
+    # Exact spans joined where they overlap, so that one look-up by end tells whether a match is free.
+    starts, ends = [], []
+    for _, start, end in sorted(exact, key=lambda span: span[1]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def free(start: int, end: int) -> bool:
+        following = bisect_right(ends, start)
+        return following == len(starts) or starts[following] >= end
+
+    return [(kind, match.start(), match.end()) for kind, pattern in _LOOSE.items() for match in pattern.finditer(text)
+            if free(match.start(), match.end())]
 
 
 def votes(text: str, span: tuple[str, int, int], exact: bool) -> tuple[int, ...]:
@@ -160,8 +171,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch["text"]:
             text = text.as_py() or ""
             exact = exact_spans(text)
-            for span in [*exact, *loose_spans(text, exact)]:
-                found.append((*votes(text, span, span in exact), features(text, span)))
+            for strict, spans in ((True, exact), (False, loose_spans(text, exact))):
+                found += [(*votes(text, span, strict), features(text, span)) for span in spans]
         columns = [*zip(*found, strict=True)] or [[]] * (LABELERS + 1)
         yield pa.RecordBatch.from_arrays(
             [*(pa.array(c, pa.int32()) for c in columns[:-1]), pa.array(columns[-1], pa.list_(pa.float64()))],

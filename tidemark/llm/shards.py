@@ -18,8 +18,6 @@ SHARDS = 40
 POINTS_PER_SHARD = 32
 #: Equal parts of the ring. Their number must stay when shards are added; use at least 100 per shard.
 CELLS = 8192
-#: A shard is full at its even share of all bytes times 1 + SLACK.
-SLACK = 0.002
 ROW_BYTES = 16
 _RING = 1 << 32
 
@@ -37,10 +35,11 @@ def cell_shards(cells: DataFrame, n_shards: int, n_cells: int) -> DataFrame:
     """Settle the shard of every cell: `cell`, `shard` for input `cell`, `n_bytes`.
 
     Every shard first takes the cells that reach it first, in a fixed order, until it is
-    full. The few that overflow continue clockwise, largest first, so that they displace no
-    other cell. If no shard has room for a cell, the emptiest one takes it.
+    full, which is at its even share of all bytes. The few that overflow continue clockwise,
+    largest first, so that they displace no other cell. If no shard has room for a cell, the
+    emptiest one takes it.
     """
-    full = F.lit(1 + SLACK) * F.sum("n_bytes").over(Window.partitionBy(F.lit(0))) / n_shards
+    full = F.sum("n_bytes").over(Window.partitionBy(F.lit(0))) / n_shards
     routed = cells.select("cell", "n_bytes", _clockwise_shards(F.col("cell"), n_shards, n_cells).alias("route"), full.alias("full"))
     reached = Window.partitionBy(F.element_at("route", 1)).orderBy(F.xxhash64("cell"), "cell").rowsBetween(Window.unboundedPreceding, 0)
     routed = stored(routed.withColumn("fits", F.sum("n_bytes").over(reached) <= F.col("full")), "ring_routes")
