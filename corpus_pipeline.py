@@ -12,9 +12,14 @@ from tidemark.llm.shards import assign_shards
 from tidemark.llm.tables import broadcast_if_small, stored
 from tidemark.sources.tables import read_table
 
+LEAK_WORDS = 4
+
 
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts whose language isn't recognised."""
+    """Drop texts whose language isn't recognised, null and empty ones and those without letters among them.
+
+    Languages are learnt from the rows with a `lang`. Without any, no text is recognised and all go.
+    """
     return docs.where(~predict_language(F.col("text"), fit_languages(docs))["rejected"])
 
 
@@ -24,22 +29,33 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null, empty and blank texts are duplicates of nothing and stay. Rows that repeat a kept id stay with it.
+    """
     return _without(docs, near_duplicates(docs).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    return _without(docs, find_benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop documents that contain a benchmark item of at least LEAK_WORDS words.
+
+    Shorter items, such as the answer "Yes", occur in ordinary texts and tell nothing. Null
+    and empty texts contain no item and stay.
+    """
+    items = read_table(spark, sf_dir, "benchmark").where(F.regexp_count("text", F.lit(r"\S+")) >= LEAK_WORDS)
+    return _without(docs, find_benchmark_leaks(docs, items))
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics get their target shares of tokens."""
+    """Draw documents so that sources, languages and topics get their target shares of tokens.
+
+    A null source or language is a value of its own. Rows that share an id and all three are drawn together.
+    """
     return mix_documents(docs).where("drawn").select("document.*")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `shard` and `slot`, replacing columns of these names."""
+    """Add `shard` and `slot`, replacing columns of these names. Rows that share an id share a shard."""
     return assign_shards(docs.drop("shard", "slot")).select("document.*", "shard", "slot")
 
 
