@@ -5,7 +5,10 @@ import datetime as dt
 import pytest
 
 from tests.helpers import data_dir
-from tidemark.sources.scan import scan_source, validate_identifier
+from tidemark.plans.pipelines import rating_report_run
+from tidemark.session import workspace
+from tidemark.sources.scan import cut_query, scan_source, slice_predicates, validate_identifier
+from tidemark.sources.tables import SOURCE_TABLES
 
 
 def test_file_scan_reads_everything_and_pushes_the_change_filter(spark):
@@ -34,6 +37,25 @@ def test_split_reads_give_the_same_rows(spark):
     assert small == _bag(scan_source(spark, {"format": "parquet", "path": path}))
 
 
+def test_slices_hold_similar_numbers_of_rows_and_each_row_once(spark):
+    """The query for the cuts is standard SQL, so Spark can stand in for the database."""
+    keys = [None] * 5 + [7] * 50 + list(range(1000, 1300)) + [10**12 + 17 * i for i in range(700)]
+    spark.createDataFrame([(k,) for k in keys], "k long").createOrReplaceTempView("bunched_keys")
+    for slices in (1, 2, 8):
+        predicates = slice_predicates("k", [r.cut for r in spark.sql(cut_query("bunched_keys", "k", slices)).collect()])
+        counts = [spark.table("bunched_keys").where(p).count() for p in predicates]
+        assert len(counts) == slices and sum(counts) == len(keys) and max(counts) <= 2 * len(keys) / slices
+    assert slice_predicates("k", []) == slice_predicates("k", [3, 3]) == ["1 = 1"]
+
+
+def test_a_pipeline_takes_descriptions_of_its_sources(spark):
+    sources = {t: {"format": "parquet", "path": f"{data_dir('sf0.001')}/{t}.parquet"} for t in SOURCE_TABLES}
+    frames = {t: spark.read.parquet(spec["path"]) for t, spec in sources.items()}
+    run = dt.datetime(2024, 6, 3, 4, 30)
+    described, given = (rating_report_run(spark, s, workspace(spark, "described"), run) for s in (sources, frames))
+    assert _bag(described) == _bag(given) and described.count() > 0
+
+
 @pytest.mark.parametrize("name", ["billing", "public.billing"])
 def test_plain_table_names_are_accepted(name):
     assert validate_identifier(name) == name

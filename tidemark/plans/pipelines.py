@@ -6,12 +6,15 @@ extracts all tables (customers first) and publishes the rating report over this
 run's rating and customer deltas when both changed. Reports are published only
 after every extract succeeded, and any failure is raised rather than logged, so a
 failed run publishes nothing and moves no mark past data it did not land.
+
+Sources are given as frames or as descriptions of database tables or files, see
+:func:`tidemark.sources.scan.scan_source`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +46,7 @@ from tidemark.sources.landing import (
     write_report,
 )
 from tidemark.sources.runlog import RunRecord
+from tidemark.sources.scan import open_sources
 from tidemark.sources.snapshot_store import SnapshotStore
 from tidemark.sources.tables import KEYS, SOURCE_TABLES, read_table
 
@@ -80,7 +84,7 @@ def advance_snapshot(store: BucketedStore, delta: DataFrame, history: DataFrame
 
 def billing_reports_run(
     spark: SparkSession,
-    sources: dict[str, DataFrame],
+    sources: Mapping[str, DataFrame | Mapping[str, str]],
     history: dict[str, DataFrame] | None,
     root: str,
     run_ts: dt.datetime | str,
@@ -91,6 +95,7 @@ def billing_reports_run(
     The current bills, customers and plans are kept under ``root`` from run to run, and each
     run merges its deltas into them. ``history`` holds rows landed before the first run.
     """
+    sources = open_sources(spark, sources)
     run_ts = parse_ntz(run_ts)
     label = format_label(run_ts)
     landing = Landing(spark, f"{root}/landing", control=control)
@@ -118,7 +123,7 @@ def billing_reports_run(
                                  "report string, batch_label string, row_count bigint")
 
 
-def daily_billing_runs(spark: SparkSession, sources: dict[str, DataFrame], root: str,
+def daily_billing_runs(spark: SparkSession, sources: Mapping[str, DataFrame | Mapping[str, str]], root: str,
                        run_times: Sequence[dt.datetime]) -> DataFrame:
     """Do :func:`billing_reports_run` at each of ``run_times``, starting from an empty landing zone.
 
@@ -126,6 +131,7 @@ def daily_billing_runs(spark: SparkSession, sources: dict[str, DataFrame], root:
     with the unfinished run. Per run and report: rows landed by the run, the report's rows
     and the sum of its figures, all read back from what was written.
     """
+    sources = open_sources(spark, sources)
     log = Landing(spark, f"{root}/landing").log.read()
     finished = {r.batch_id for r in log.where("kind = 'report'").select("batch_id").distinct().collect()}
     runs = {format_label(t): t for t in sorted(run_times)}
@@ -149,7 +155,7 @@ def daily_billing_runs(spark: SparkSession, sources: dict[str, DataFrame], root:
 
 def rating_report_run(
     spark: SparkSession,
-    sources: dict[str, DataFrame],
+    sources: Mapping[str, DataFrame | Mapping[str, str]],
     root: str,
     run_ts: dt.datetime | str,
     control: DataFrame | None = None,
@@ -160,6 +166,7 @@ def rating_report_run(
     published and the run log records status ``skipped``. The result is the report
     (empty when skipped).
     """
+    sources = open_sources(spark, sources)
     run_ts = parse_ntz(run_ts)
     label = format_label(run_ts)
     landing = Landing(spark, f"{root}/landing", control=control)

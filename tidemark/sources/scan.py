@@ -1,8 +1,7 @@
 """Reading a source table: a database over JDBC or a file-based table.
 
-A JDBC source is read in parallel slices of a numeric column
-(``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions``); a file source
-is split by Spark into ``spark.sql.files.maxPartitionBytes`` pieces. Either way the
+A JDBC source is read in parallel slices of a numeric column, cut where the database says
+that they hold similar numbers of rows; a file source is split by Spark into ``spark.sql.files.maxPartitionBytes`` pieces. Either way the
 result is the same bag of rows, whatever the split. A change predicate given with
 ``since``/``until`` is applied as a filter that Spark pushes into the source.
 """
@@ -11,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +26,23 @@ def validate_identifier(name: str) -> str:
     return name
 
 
+def cut_query(table: str, column: str, slices: int) -> str:
+    """Query for the least value of each of ``slices`` parts of a table with similar numbers of rows."""
+    validate_identifier(table)
+    validate_identifier(column)
+    return (f"SELECT MIN({column}) AS cut FROM (SELECT {column}, NTILE({int(slices)}) OVER (ORDER BY {column}) AS part "
+            f"FROM {table} WHERE {column} IS NOT NULL) parts GROUP BY part")
+
+
+def slice_predicates(column: str, cuts: Sequence[int]) -> list[str]:
+    """Conditions that every row meets exactly one of, whatever its value; nulls go with the least values."""
+    cuts = sorted(set(cuts))[1:]
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+
 def scan_source(
     spark: SparkSession,
     spec: Mapping[str, str],
@@ -35,17 +51,24 @@ def scan_source(
 ) -> DataFrame:
     """Read every column of a source described by ``spec``.
 
-    ``spec["format"]`` is ``jdbc`` (with ``url``, ``dbtable`` and optional
-    ``partitionColumn``, ``lowerBound``, ``upperBound``, ``numPartitions``,
-    ``user``, ``password``) or a file format with ``path``. Timestamps without zone
-    are read as ``TIMESTAMP_NTZ``.
+    ``spec["format"]`` is ``jdbc`` or a file format with ``path``. A database needs ``url`` and
+    ``dbtable``; further options, such as ``user``, go to Spark's reader. With ``slice_column``
+    (whole numbers) and ``slices`` the database is first asked where to cut, so that parallel
+    reads get similar numbers of rows even if keys are bunched. Timestamps without zone are
+    read as ``TIMESTAMP_NTZ``.
     """
     options = dict(spec)
     fmt = options.pop("format")
     if fmt == "jdbc":
-        validate_identifier(options["dbtable"])
+        table = validate_identifier(options.pop("dbtable"))
+        column, slices = options.pop("slice_column", None), int(options.pop("slices", 1))
         options.setdefault("preferTimestampNTZ", "true")
-        df = spark.read.format("jdbc").options(**options).load()
+        if column and slices > 1:
+            cuts = spark.read.format("jdbc").options(**options).option("query", cut_query(table, column, slices)).load()
+            predicates = slice_predicates(column, [int(r[0]) for r in cuts.collect()])
+            df = spark.read.jdbc(options.pop("url"), table, predicates=predicates, properties=options)
+        else:
+            df = spark.read.format("jdbc").options(**options).option("dbtable", table).load()
     else:
         path = options.pop("path")
         df = spark.read.format(fmt).options(**options).load(path)
@@ -54,30 +77,6 @@ def scan_source(
     return df
 
 
-def jdbc_bounds(spark: SparkSession, spec: Mapping[str, str], column: str) -> tuple[int, int] | None:
-    """Least and greatest value of a numeric column, asked of the database itself.
-
-    Used to split a JDBC read into ``numPartitions`` slices without hand-set bounds;
-    the database answers one small aggregate query. ``None`` for an empty table.
-    """
-    table = validate_identifier(spec["dbtable"])
-    validate_identifier(column)
-    options = {k: v for k, v in spec.items() if k not in ("format", "dbtable", "partitionColumn", "lowerBound",
-                                                          "upperBound", "numPartitions")}
-    query = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
-    row = spark.read.format("jdbc").options(**options).option("query", query).load().first()
-    if row is None or row.lo is None:
-        return None
-    return int(row.lo), int(row.hi)
-
-
-def partitioned_jdbc_spec(spark: SparkSession, spec: Mapping[str, str], column: str,
-                          partitions: int) -> dict[str, str]:
-    """``spec`` with ``partitionColumn``, bounds and ``numPartitions`` filled in."""
-    bounds = jdbc_bounds(spark, spec, column)
-    out = dict(spec)
-    if bounds is None:
-        return out
-    out.update(partitionColumn=column, lowerBound=str(bounds[0]), upperBound=str(bounds[1] + 1),
-               numPartitions=str(max(1, partitions)))
-    return out
+def open_sources(spark: SparkSession, sources: Mapping[str, DataFrame | Mapping[str, str]]) -> dict[str, DataFrame]:
+    """Source tables by name, given as frames or as descriptions for :func:`scan_source`."""
+    return {name: source if isinstance(source, DataFrame) else scan_source(spark, source) for name, source in sources.items()}

@@ -10,11 +10,12 @@ from tidemark.streaming.jobs import (
     await_batches,
     csv_ingest_stream,
     distinct_stream,
+    read_distinct,
     refresh_late_payment_report,
     snapshot_stream,
 )
 
 __all__ = [
-    "DailyChangeCounter", "await_batches", "csv_ingest_stream", "distinct_stream", "refresh_late_payment_report",
+    "DailyChangeCounter", "await_batches", "csv_ingest_stream", "distinct_stream", "read_distinct", "refresh_late_payment_report",
     "snapshot_stream",
 ]
