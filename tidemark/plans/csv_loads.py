@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import workspace
-from tidemark.sources.csv_deltas import header_drift, split_good_and_bad, typed_deltas, validate_deltas
+from tidemark.sources.csv_deltas import (
+    CSV_LAYOUTS,
+    header_drift,
+    split_good_and_bad,
+    type_records,
+    typed_deltas,
+    validate_deltas,
+)
+from tidemark.sources.csv_files import read_csv_records
 from tidemark.sources.landing import NoHistoryError, history_schema
 from tidemark.sources.tables import read_table
 
@@ -21,8 +29,20 @@ def land_csv_deltas(files: DataFrame, table: str, root: str, strict: bool = Fals
     """
     if files.where(F.col("table_name") == table).isEmpty():
         raise NoHistoryError(f"no CSV delta file for table {table!r}")
-    spark = files.sparkSession
-    typed = typed_deltas(files, table)
+    return _land(typed_deltas(files, table), table, root, strict)
+
+
+def land_csv_files(spark: SparkSession, path: str, table: str, root: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Type and land the CSV files of ``table`` under ``path`` like :func:`land_csv_deltas`.
+
+    Large files are split over many tasks. Their pieces stay in ``<root>/<table>_pieces``.
+    """
+    records = read_csv_records(spark, path, table, f"{root}/{table}_pieces").where("record_no > 0")
+    return _land(type_records(records, CSV_LAYOUTS[table]), table, root, strict)
+
+
+def _land(typed: DataFrame, table: str, root: str, strict: bool) -> tuple[DataFrame, DataFrame]:
+    spark = typed.sparkSession
     typed.write.mode("overwrite").parquet(f"{root}/{table}_records")
     good, bad = split_good_and_bad(spark.read.schema(typed.schema).parquet(f"{root}/{table}_records"), table, strict)
     good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

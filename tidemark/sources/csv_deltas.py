@@ -1,8 +1,7 @@
 """Typed loading of raw CSV deltas whose headers drift between files.
 
-Input is one row per file: ``(file_key, table_name, batch_label, content)``, either
-a table of landed file contents or files read with ``spark.read.text(...,
-wholetext=True)`` (see :func:`read_csv_files`). Files are spread over tasks; each
+Input is one row per file: ``(file_key, table_name, batch_label, content)``, a table of
+landed file contents. Files are spread over tasks; each
 file's text is split into records by Python's ``csv`` module inside
 ``mapInPandas`` (quoted fields may hold commas, line breaks and doubled quotes), and
 everything after that runs as JVM expressions:
@@ -15,8 +14,8 @@ everything after that runs as JVM expressions:
 * a record whose field count differs from its header's, or with a non-null value
   that cannot be typed, is quarantined with its file and the reason.
 
-A multi-line CSV file cannot be split between tasks, so one file is parsed by one
-task; many files parse in parallel.
+Here one file is parsed by one task and many files parse in parallel. Files in storage,
+however large, are split over tasks by ``sources.csv_files``.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import NULL_TOKENS, null_tokens_to_null
@@ -115,7 +114,7 @@ def header_line(content: str | Column = "content") -> Column:
 
 def _raw(name: str) -> Column:
     idx = F.array_position(F.col("header"), F.lit(name))
-    return F.when(idx > 0, F.element_at(F.col("fields"), idx.cast("int")))
+    return F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
 
 
 def typed_value(raw: Column, kind: str, zone: str = MARK_ZONE) -> Column:
@@ -210,12 +209,3 @@ def validate_deltas(files: DataFrame) -> DataFrame:
     status = (F.when(F.col("records") == 0, "empty").when(F.col("bad_records") > 0, "bad")
               .when((F.size("missing_columns") > 0) | (F.size("extra_columns") > 0), "drift").otherwise("ok"))
     return out.withColumn("status", status)
-
-
-def read_csv_files(spark: SparkSession, path: str, table: str, label_pattern: str = r"(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})") -> DataFrame:
-    """Raw CSV files under ``path`` as ``(file_key, table_name, batch_label, content)`` rows."""
-    raw = spark.read.text(path, wholetext=True)
-    return raw.select(
-        F.input_file_name().alias("file_key"), F.lit(table).alias("table_name"),
-        F.regexp_extract(F.input_file_name(), label_pattern, 1).alias("batch_label"),
-        F.col("value").alias("content"))
