@@ -7,7 +7,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from tidemark.llm import common_lines
 from tidemark.llm.common_lines import CuckooFilter, common_line_filters, drop_common_lines, line_keys, line_references, update_references
 from tidemark.llm.components import connected_components
 from tidemark.llm.exact_duplicates import CHUNK_BYTES, combine, exact_duplicates, fingerprints
@@ -121,6 +123,25 @@ def test_common_lines_equal_brute_force_and_are_reversible(spark):
     assert sorted(tuple(r) for r in drop_common_lines(docs, restored, restored_filters).collect()) == _lines_by_hand(texts, 10)
 
 
+def test_large_filters_meet_the_lines_in_their_shards(spark, monkeypatch):
+    monkeypatch.setattr(common_lines, "MAX_FILTER_BYTES", 0)
+    monkeypatch.setattr(common_lines, "KEYS_PER_SHARD", 5)
+    monkeypatch.setattr(common_lines, "LINES_PER_GROUP", 20)
+    texts = [None, "", *("\n".join(f"line {j}" for j in range(i, i + 12)) + f"\nown {i}\nevery" for i in range(40))]
+    docs = documents(spark, texts)
+    references = stored(line_references(docs), "test")
+    filters = stored(common_line_filters(references), "test")
+    assert filters.count() > 3
+    assert sorted(tuple(r) for r in drop_common_lines(docs, references, filters).collect()) == _lines_by_hand(texts, 10)
+
+    # Many more common lines, or a filter that ran full, bring new filters in more shards.
+    more = documents(spark, ["\n".join(f"new {j}" for j in range(150))] * 10)
+    grown = stored(update_references(references, added=more), "test")
+    assert common_line_filters(grown, references, filters).first().shards > 2 * filters.first().shards
+    full = filters.withColumn("filter", F.lit(b""))
+    assert common_line_filters(references, references, full).agg(F.min(F.octet_length("filter"))).first()[0] > 0
+
+
 def test_cuckoo_filter_deletes_and_survives_running_full():
     keys = [k for i in range(3000) for k in line_keys(f"line {i}")]
     held = CuckooFilter.sized(2000)

@@ -2,8 +2,9 @@
 
 An exact table counts in how many documents each line occurs, and documents can be added
 to or removed from it. Sharded cuckoo filters hold the lines that are common, support the
-same insertions and deletions, and are small enough to send to every task: there they pick
-the few lines worth looking up. The exact table confirms them.
+same insertions and deletions and pick the few lines worth looking up, which the exact table
+confirms. Filters that fit in a task's memory go to the texts; beyond that, the lines' digests go
+to the filter of their shard.
 """
 
 from __future__ import annotations
@@ -14,17 +15,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidemark.llm.tables import stored
 from tidemark.sources.tables import read_table
 
 MIN_DOCUMENTS = 10
-SHARDS = 64
+KEYS_PER_SHARD = 100_000
 SLOTS = 4
 MAX_MOVES = 500
-#: Filters of more bytes in all are not sent to the tasks; every line is then looked up in the exact table.
+#: Filters of more bytes in all are not sent to every task; every line is then sent to its filter.
 MAX_FILTER_BYTES = 64 << 20
+#: About how many lines meet their filter in one group.
+LINES_PER_GROUP = 500_000
+FILTERS = "shard long, shards long, filter binary"
 _SPACE = b" \t\n\v\f\r"
 
 
@@ -99,6 +103,16 @@ def _as_integers(keys: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(keys), np.uint64).reshape(-1, 2)
 
 
+def _shards_of(keys: list[bytes], shards: int) -> np.ndarray:
+    """Shard of each key, by its last four bytes, which the filters themselves don't use."""
+    return np.frombuffer(b"".join(keys), ">u4")[3::4].astype(np.int64) % shards
+
+
+def _shard(shards: int) -> Column:
+    """The same shard as a column."""
+    return F.conv(F.hex(F.substring("key", 13, 4)), 16, 10).cast("long") % shards
+
+
 def line_keys(text: str | None) -> list[bytes]:
     """Digest of every line, stripped of ASCII white space and with A-Z lower-cased; empty for a blank line."""
     lines = (text or "").encode().lower().split(b"\n")
@@ -128,34 +142,58 @@ def update_references(references: DataFrame, added: DataFrame | None = None, rem
     return changes.groupBy("key").agg(F.sum("n_documents").alias("n_documents")).where("n_documents > 0")
 
 
-def _refresh(filters: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
-    shard = int((filters if len(filters) else changes)["shard"].iloc[0])
+def _refresh(place: tuple, filters: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
     inserted, deleted = (changes["key"][changes["common"] == flag].tolist() for flag in (True, False))
     kept = CuckooFilter.from_bytes(filters["filter"].iloc[0]) if len(filters) else CuckooFilter.sized(len(inserted))
     kept.delete(deleted)
     kept.insert(inserted)
-    return pd.DataFrame({"shard": [shard], "filter": [kept.to_bytes()]})
+    return pd.DataFrame({"shard": [place[0]], "shards": [place[1]], "filter": [kept.to_bytes()]})
 
 
 def common_line_filters(
     after: DataFrame, before: DataFrame | None = None, filters: DataFrame | None = None, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
-    """Cuckoo filters of the lines found in at least `min_documents` documents: `shard`, `filter`.
+    """Cuckoo filters of the lines found in at least `min_documents` documents: `shard`, `shards`, `filter`.
 
     With the reference table and the filters from `before` a change, only lines that became
-    common or ceased to be so are inserted or deleted.
+    common or ceased to be so are inserted or deleted. Filters are built anew, in more shards, once
+    one of them ran full or they hold over twice the lines that they were made for.
     """
     common = after.where(F.col("n_documents") >= min_documents).select("key")
-    if before is None or filters is None:
-        changes = common.withColumn("common", F.lit(True))
-        filters = common.sparkSession.createDataFrame([], "shard int, filter binary")
-    else:
+    lines = common.count()
+    shards = None
+    if before is not None and filters is not None:
+        shards, smallest = filters.agg(F.max("shards"), F.min(F.octet_length("filter"))).first()
+        if shards and (not smallest or lines > 2 * KEYS_PER_SHARD * shards):
+            shards = None
+    if shards:
         earlier = before.where(F.col("n_documents") >= min_documents).select("key")
         changes = common.join(earlier, "key", "left_anti").withColumn("common", F.lit(True)).union(
             earlier.join(common, "key", "left_anti").withColumn("common", F.lit(False)))
-    first_byte = F.conv(F.hex(F.substring("key", 1, 1)), 16, 10).cast("int")
-    changes = changes.withColumn("shard", first_byte % SHARDS)
-    return filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(_refresh, "shard int, filter binary")
+    else:
+        shards = lines // KEYS_PER_SHARD + 1
+        changes = common.withColumn("common", F.lit(True))
+        filters = common.sparkSession.createDataFrame([], FILTERS)
+    changes = changes.withColumn("shard", _shard(shards)).withColumn("shards", F.lit(shards).cast("long"))
+    return filters.groupBy("shard", "shards").cogroup(changes.groupBy("shard", "shards")).applyInPandas(_refresh, FILTERS)
+
+
+def _pass_filter(filters: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
+    if not len(filters):
+        return lines[["id", "key"]].iloc[:0]
+    return lines.loc[CuckooFilter.from_bytes(filters["filter"].iloc[0]).contains(lines["key"].tolist()), ["id", "key"]]
+
+
+def lines_in_filters(lines: DataFrame, filters: DataFrame, shards: int, n_lines: int) -> DataFrame:
+    """The rows (`id`, `key`) whose key the filter of its shard may hold.
+
+    Each shard's lines are dealt over several groups by `id`, each with a copy of the filter, so
+    neither a large shard nor a line of very many documents fills one task.
+    """
+    groups = n_lines // (LINES_PER_GROUP * shards) + 1
+    lines = lines.withColumn("shard", _shard(shards)).withColumn("deal", F.pmod(F.xxhash64("id"), F.lit(groups)))
+    copies = filters.select("shard", "filter", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")).alias("deal"))
+    return copies.groupBy("shard", "deal").cogroup(lines.groupBy("shard", "deal")).applyInPandas(_pass_filter, "id long, key binary")
 
 
 def drop_common_lines(
@@ -167,15 +205,15 @@ def drop_common_lines(
     `doc_id`, the remaining `text`, `n_lines` before and `n_dropped`. A null or empty text
     is one empty line. Blank lines are never common. Repeated rows are treated alike.
     """
-    size = filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0
-    sent = None
-    if size <= MAX_FILTER_BYTES:
+    size, shards = filters.agg(F.sum(F.octet_length("filter")), F.max("shards")).first()
+    shards, sent = shards or 1, None
+    if (size or 0) <= MAX_FILTER_BYTES:
         sent = {row["shard"]: CuckooFilter.from_bytes(row["filter"]) for row in filters.collect()}
 
     def may_be_common(keys: list[bytes]) -> np.ndarray:
-        result, shards = np.zeros(len(keys), bool), np.array([key[0] % SHARDS for key in keys])
-        for shard, held in sent.items():
-            rows = np.flatnonzero(shards == shard)
+        result, places = np.zeros(len(keys), bool), _shards_of(keys, shards)
+        for shard in np.intersect1d(places, list(sent)).tolist():
+            held, rows = sent[shard], np.flatnonzero(places == shard)
             result[rows] = held.contains([keys[i] for i in rows])
         return result
 
@@ -204,8 +242,10 @@ def drop_common_lines(
 
     texts = documents.select("doc_id", "text")
     common = references.where(F.col("n_documents") >= min_documents).select("key")
-    dropped = texts.mapInArrow(candidates, "id long, key binary").join(common, "key").groupBy("id").agg(
-        F.collect_set("key").alias("common"))
+    lines = texts.mapInArrow(candidates, "id long, key binary")
+    if sent is None:
+        lines = lines_in_filters(lines, filters, shards, references.agg(F.sum("n_documents")).first()[0] or 0)
+    dropped = lines.join(common, "key").groupBy("id").agg(F.collect_set("key").alias("common"))
     return texts.join(dropped, F.col("doc_id").eqNullSafe(F.col("id")), "left").select("doc_id", "text", "common").mapInArrow(
         rebuild, "doc_id long, text string, n_lines long, n_dropped long")
 
