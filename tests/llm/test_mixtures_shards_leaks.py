@@ -1,6 +1,7 @@
 """Mixing, sharding, benchmark leaks and replica audits on small made-up tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm.benchmark_leaks import find_benchmark_leaks
 from tidemark.llm.fixity import RANGE_BYTES, audit_replicas, merkle_tree
@@ -29,6 +30,14 @@ def test_mixture_meets_its_targets(spark, corpus):
     assert sum(r.n_tokens for r in rows if r.drawn) / expected == pytest.approx(1, abs=0.08)
 
 
+def test_topics_can_come_from_a_column(spark, corpus):
+    subject = F.when(F.col("doc_id") % 4 == 0, "law").when(F.col("doc_id") % 4 == 1, "art")
+    shares = spark.createDataFrame([("law", 0.6), ("art", 0.2), (None, 0.2)], "topic string, share double")
+    rows = mix_documents(corpus, {"topic": shares}, budget=0.2, topics=subject).collect()
+    expected = {name: sum(r.n_tokens * r.probability for r in rows if r.topic == name) for name in ("law", "art", None)}
+    assert [x / sum(expected.values()) for x in expected.values()] == pytest.approx([0.6, 0.2, 0.2], abs=0.01)
+
+
 def test_targets_beyond_the_supply_are_reported(spark):
     cells = spark.createDataFrame([("a", 10.0), ("b", 90.0)], "source string, n_tokens double")
     wanted = {"source": spark.createDataFrame([("a", 0.5), ("b", 0.5)], "source string, share double")}

@@ -7,7 +7,16 @@ import numpy as np
 import pytest
 
 from tidemark.llm.languages import fit_languages, identify_languages
-from tidemark.llm.personal_data import exact_spans, find_personal_data, labeler_reliability, learn_personal_data, loose_spans, passes_luhn
+from tidemark.llm.personal_data import (
+    exact_spans,
+    find_personal_data,
+    gazetteer_from,
+    labeler_reliability,
+    learn_personal_data,
+    loose_spans,
+    passes_luhn,
+    votes,
+)
 from tidemark.llm.quality import learn_quality, score_quality
 from tests.llm.test_duplicates_and_lines import documents
 
@@ -100,6 +109,18 @@ def test_loose_spans_follow_the_votes(spark):
     assert find_personal_data(documents(spark, []), learn_personal_data(documents(spark, []))).count() == 0
 
 
+def test_a_gazetteer_table_replaces_the_built_in_patterns(spark):
+    """Made-up entries."""
+    rows = [("email", "end", ".Example"), ("email", "end", ".a+b"), ("phone", "start", "+99"), ("email", "end", None), ("fax", "end", "1"), ("ip", "end", "")]
+    known = gazetteer_from(spark.createDataFrame(rows * 2, "kind string, place string, entry string"))
+    vote = lambda kind, value: votes(value, (kind, 0, len(value)), True, known)[1]
+    assert [vote("email", x) for x in ("a@b.example", "a@b.com", "a@b.A+B", "a@b.aab")] == [1, 0, 1, 0]
+    assert [vote("phone", "+99 123"), vote("phone", "+1 99"), vote("card", "4111"), vote("ip", "0.0.0.1")] == [1, 0, 1, 0]
+    docs = documents(spark, [f"mail ann{i}@shop.example" for i in range(20)])
+    model = learn_personal_data(docs, known)
+    assert model.gazetteer == known and find_personal_data(docs, model).where("size(spans) = 1").count() == 20
+
+
 def test_reliable_labelers_outvote_a_random_one():
     patterns = np.array([[1, 1, 0], [1, 1, 1], [0, 0, 0], [0, 0, 1]], float)
     truth = labeler_reliability(patterns, np.array([50, 50, 50, 50.0]))

@@ -42,7 +42,8 @@ def topic(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
 def flattened_targets(cells: DataFrame, dimension: str, power: float = FLATTENING) -> DataFrame:
     """Target share of every value of a dimension, from its share of the tokens."""
     totals = cells.groupBy(dimension).agg(F.pow(F.sum("n_tokens"), F.lit(power)).alias("share"))
-    return totals.select(dimension, (F.col("share") / F.sum("share").over(Window.partitionBy(F.lit(0)))).alias("share"))
+    whole = totals.agg(F.sum("share")).first()[0]
+    return totals.select(dimension, (F.col("share") / F.lit(whole)).alias("share"))
 
 
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame], budget: float = BUDGET) -> DataFrame:
@@ -53,8 +54,7 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], budget: float = BUD
     target beyond the supply is met as far as that goes.
     """
     fitted = cells.withColumn("n_fitted", F.col("n_tokens") * budget)
-    total = F.sum("n_tokens").over(Window.partitionBy(F.lit(0))) * budget
-    fitted = fitted.withColumn("aim", total)
+    fitted = fitted.withColumn("aim", F.lit((cells.agg(F.sum("n_tokens")).first()[0] or 0) * budget).cast("double"))
     for name, shares in targets.items():
         shares = shares.select(F.col(name).alias("value"), F.col("share").alias(f"share_{name}"))
         fitted = fitted.join(shares, F.col(name).eqNullSafe(F.col("value")), "left").drop("value")
@@ -86,18 +86,20 @@ def target_gaps(fitted: DataFrame, targets: Mapping[str, DataFrame]) -> DataFram
 
 
 def mix_documents(
-    documents: DataFrame, targets: Mapping[str, DataFrame] | None = None, budget: float = BUDGET, seed: int = SEED
+    documents: DataFrame, targets: Mapping[str, DataFrame] | None = None, budget: float = BUDGET, seed: int = SEED,
+    topics: Column | None = None,
 ) -> DataFrame:
     """Give every document its calibrated probability and draw the mixture.
 
     Returns `document` (the whole input row), `topic`, `n_tokens` (words of the text),
     `probability` and `drawn`. The draw depends on `doc_id` and `seed` alone, so a rerun
-    draws the same rows. Null sources and languages are values of their own; a text without
+    draws the same rows. `topics` is a column or expression that names each document's topic; without
+    it, patterns in the text do. Null sources, languages and topics are values of their own; a text without
     words counts as one token. An empty table gives an empty result.
     """
     words = F.greatest(F.lit(1), F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))).cast("double")
-    measured = documents.select(
-        F.struct("*").alias("document"), "source", "lang", topic(F.coalesce("text", F.lit(""))).alias("topic"), words.alias("n_tokens"))
+    topics = topic(F.coalesce("text", F.lit(""))) if topics is None else topics
+    measured = documents.select(F.struct("*").alias("document"), "source", "lang", topics.alias("topic"), words.alias("n_tokens"))
     cells = stored(measured.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")), "mixture_cells")
     targets = targets or {name: flattened_targets(cells, name) for name in DIMENSIONS}
     rates = rake(cells, targets, budget).select(

@@ -4,7 +4,7 @@ Exact patterns find e-mail addresses, IP addresses, card and phone numbers; thes
 reported. Looser patterns propose further spans, such as numbers without a country code. Three
 labelers vote on every span: its strict format, a gazetteer of known prefixes and endings, and
 the words before it. Expectation-maximisation over the votes of the whole corpus estimates how
-reliable each labeler is. Those estimates label the spans from which a final classifier learns,
+reliable each labeler is. Callers can supply the gazetteer as a table. Those estimates label the spans from which a final classifier learns,
 and the looser spans that it accepts are reported too.
 """
 
@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +40,15 @@ _CONTEXT = {
     "card": re.compile(r"(?i)\b(?:card|visa|mastercard|credit|tarjeta|carte|karte)\b"),
     "phone": re.compile(r"(?i)\b(?:phone|call|tel|mobile|cell|fax|telefon|t[ée]l[ée]phone|tel[ée]fono)\b"),
 }
-#: Common top-level domains, first digits of card networks, and country or area openings.
-_GAZETTEER = {
+#: Without a table of the caller's: common top-level domains, first digits of card networks, and country or area openings.
+GAZETTEER = {
     "email": re.compile(r"\.(?:com|org|net|edu|gov|io|de|fr|es|uk|info)$"),
     "ip": re.compile(r"^(?!0|255)"),
     "card": re.compile(r"^(?:3[47]|4|5[1-5]|6)"),
     "phone": re.compile(r"^(?:\+(?:1|33|34|44|49)|\(?[2-9][0-9]{2})"),
 }
+#: A gazetteer table may hold so many entries, as every task gets them.
+MAX_ENTRIES = 20_000
 CONTEXT_CHARACTERS = 40
 LABELERS = 3
 EM_ROUNDS = 50
@@ -110,21 +112,38 @@ def loose_spans(text: str, exact: list[tuple[str, int, int]]) -> list[tuple[str,
             if free(match.start(), match.end())]
 
 
-def votes(text: str, span: tuple[str, int, int], exact: bool) -> tuple[int, ...]:
+def gazetteer_from(entries: DataFrame) -> dict[str, re.Pattern]:
+    """Patterns from a table of known beginnings and endings: `kind`, `place` ("start" or "end") and `entry`.
+
+    Letter case is ignored, and so are rows with a null or an empty entry. Kinds without an entry keep the built-in patterns.
+    """
+    known = entries.where("entry <> '' AND place IN ('start', 'end')").select("kind", "place", "entry").distinct()
+    rows = known.limit(MAX_ENTRIES + 1).collect()
+    if len(rows) > MAX_ENTRIES:
+        raise ValueError(f"the gazetteer holds more than {MAX_ENTRIES} entries")
+    found = dict(GAZETTEER)
+    for kind in {row["kind"] for row in rows} & {*KINDS}:
+        starts, ends = ("|".join(re.escape(row["entry"]) for row in rows if row["kind"] == kind and row["place"] == place)
+                        for place in ("start", "end"))
+        found[kind] = re.compile("|".join([f"^(?:{starts})"] * bool(starts) + [f"(?:{ends})$"] * bool(ends)), re.IGNORECASE)
+    return found
+
+
+def votes(text: str, span: tuple[str, int, int], exact: bool, gazetteer: Mapping[str, re.Pattern] = GAZETTEER) -> tuple[int, ...]:
     """One vote per labeler: strict format, gazetteer, and the words before the span."""
     kind, start, end = span
     before = text[max(0, start - CONTEXT_CHARACTERS) : start]
-    return int(exact), int(bool(_GAZETTEER[kind].search(text[start:end]))), int(bool(_CONTEXT[kind].search(before)))
+    return int(exact), int(bool(gazetteer[kind].search(text[start:end]))), int(bool(_CONTEXT[kind].search(before)))
 
 
-def features(text: str, span: tuple[str, int, int]) -> list[float]:
+def features(text: str, span: tuple[str, int, int], gazetteer: Mapping[str, re.Pattern] = GAZETTEER) -> list[float]:
     """What the final classifier sees of a span: its kind, its make-up and its surroundings."""
     kind, start, end = span
     value, before = text[start:end], text[max(0, start - CONTEXT_CHARACTERS) : start]
     digits = sum(map(str.isdigit, value))
     return [
         1.0, *(float(kind == name) for name in KINDS), digits / len(value), min(len(value), 40) / 40,
-        float(bool(_CONTEXT[kind].search(before))), float(bool(_GAZETTEER[kind].search(value))),
+        float(bool(_CONTEXT[kind].search(before))), float(bool(gazetteer[kind].search(value))),
         float(" " in value), float("." in value), float(before[-1:].isspace() or not before),
     ]
 
@@ -149,6 +168,7 @@ def labeler_reliability(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
 @dataclass
 class SpanClassifier:
     weights: np.ndarray
+    gazetteer: Mapping[str, re.Pattern] = field(default_factory=lambda: GAZETTEER)
 
     def probability(self, rows: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(rows @ self.weights, -30, 30)))
@@ -165,25 +185,24 @@ def train_classifier(rows: np.ndarray, truth: np.ndarray, counts: np.ndarray) ->
     return model
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for text in batch["text"]:
-            text = text.as_py() or ""
-            exact = exact_spans(text)
-            for strict, spans in ((True, exact), (False, loose_spans(text, exact))):
-                found += [(*votes(text, span, strict), features(text, span)) for span in spans]
-        columns = [*zip(*found, strict=True)] or [[]] * (LABELERS + 1)
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c, pa.int32()) for c in columns[:-1]), pa.array(columns[-1], pa.list_(pa.float64()))],
-            ["format", "gazetteer", "context", "features"])
-
-
-def learn_personal_data(documents: DataFrame) -> SpanClassifier | None:
+def learn_personal_data(documents: DataFrame, gazetteer: Mapping[str, re.Pattern] = GAZETTEER) -> SpanClassifier | None:
     """Weigh the labelers over all spans of the corpus and train the span classifier; none without spans."""
     names = ["format", "gazetteer", "context"]
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch["text"]:
+                text = text.as_py() or ""
+                exact = exact_spans(text)
+                for strict, spans in ((True, exact), (False, loose_spans(text, exact))):
+                    found += [(*votes(text, span, strict, gazetteer), features(text, span, gazetteer)) for span in spans]
+            columns = [*zip(*found, strict=True)] or [[]] * (LABELERS + 1)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, pa.int32()) for c in columns[:-1]), pa.array(columns[-1], pa.list_(pa.float64()))], [*names, "features"])
+
     spans = stored(
-        documents.select("text").mapInArrow(_candidates, "format int, gazetteer int, context int, features array<double>"),
+        documents.select("text").mapInArrow(candidates, "format int, gazetteer int, context int, features array<double>"),
         "candidate_spans",
     )
     patterns = spans.groupBy(*names).count().orderBy(*names).collect()
@@ -199,9 +218,11 @@ def learn_personal_data(documents: DataFrame) -> SpanClassifier | None:
     rows = groups.orderBy(F.desc("priority"), *names, "features").limit(SAMPLE_GROUPS + 1).collect()
     least = rows[SAMPLE_GROUPS]["priority"] if len(rows) > SAMPLE_GROUPS else 0
     rows = rows[:SAMPLE_GROUPS]
-    return train_classifier(
+    model = train_classifier(
         np.array([row["features"] for row in rows]), np.array([known[tuple(row[name] for name in names)] for row in rows]),
         np.array([max(row["count"], least) for row in rows], float))
+    model.gazetteer = gazetteer
+    return model
 
 
 def find_personal_data(documents: DataFrame, model: SpanClassifier | None) -> DataFrame:
@@ -220,7 +241,7 @@ def find_personal_data(documents: DataFrame, model: SpanClassifier | None) -> Da
                 exact = exact_spans(text)
                 loose = loose_spans(text, exact) if model else []
                 if loose:
-                    accepted = model.probability(np.array([features(text, span) for span in loose])) >= ACCEPTED
+                    accepted = model.probability(np.array([features(text, span, model.gazetteer) for span in loose])) >= ACCEPTED
                     loose = [span for span, good in zip(loose, accepted, strict=True) if good]
                 spans = [(*span, True) for span in exact] + [(*span, False) for span in loose]
                 spans.sort(key=lambda span: (KINDS.index(span[0]), *span[1:]))
