@@ -9,12 +9,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import common_lines
+from tidemark.llm import common_lines, components, subwords
+from tidemark.llm import near_duplicates as near_duplicates_module
+from tidemark.llm import shingles as shingles_module
 from tidemark.llm.common_lines import CuckooFilter, common_line_filters, drop_common_lines, line_keys, line_references, update_references
 from tidemark.llm.components import connected_components
 from tidemark.llm.exact_duplicates import CHUNK_BYTES, combine, exact_duplicates, fingerprints
 from tidemark.llm.near_duplicates import joining_links, may_be_similar, merge_sketches, near_duplicates, sketch_registers
 from tidemark.llm.shingles import shingle_sets
+from tidemark.llm.subwords import ngram_counts
 from tidemark.llm.tables import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, component_id long, shard int"
@@ -159,3 +162,61 @@ def test_empty_tables(spark):
     references = line_references(empty)
     assert near_duplicates(empty).count() == exact_duplicates(empty).count() == 0
     assert drop_common_lines(empty, references, common_line_filters(references)).count() == 0
+
+
+def test_long_texts_read_in_pieces_give_the_same_words_and_ngrams(monkeypatch):
+    """Made-up texts with words and n-grams across the borders of pieces."""
+    draw = random.Random(3)
+    texts = pa.array(["", None, "x" * 900, " ".join(draw.choice(["a", "Bc", "déf"]) for _ in range(500)), " \n", "end"])
+    whole = [s.tolist() for s in shingle_sets(texts)], np.concatenate(list(ngram_counts(texts, 64, (1, 3, 4))))
+    shingles_module.powers.cache_clear()
+    monkeypatch.setattr(shingles_module, "BLOCK_BYTES", 7)
+    monkeypatch.setattr(subwords, "_BLOCK_BYTES", 11)
+    assert [s.tolist() for s in shingle_sets(texts)] == whole[0]
+    assert (np.concatenate(list(ngram_counts(texts, 64, (1, 3, 4)))) == whole[1]).all()
+
+
+def test_near_duplicates_stay_the_same_when_buckets_fill_many_blocks(spark, texts, monkeypatch):
+    expected = sorted(near_duplicates(documents(spark, texts)).collect())
+    monkeypatch.setattr(near_duplicates_module, "COMPARED_BYTES", 1 << 10)
+    assert sorted(near_duplicates(documents(spark, texts)).collect()) == expected
+
+
+def test_every_text_outside_the_largest_component_meets_all_others(spark):
+    size = 60
+    members = spark.range(size).selectExpr(
+        "id", "IF(id < 40, 0, id) AS component", f"{size * 1000}L AS bucket_size",
+        "named_struct('size', 40000L, 'component', 0L) AS largest")
+    with_blocks = members.select("id", "component", F.inline(near_duplicates_module._meetings(4000 * 8)))
+    rows = with_blocks.collect()
+    groups = {}
+    for row in rows:
+        groups.setdefault((row.home, row.guest), []).append(row.id)
+    met = {(a, b) for ids in groups.values() for a in ids for b in ids}
+    assert all((a, b) in met for a in range(40, size) for b in range(size))
+    assert len(rows) == len({tuple(r) for r in rows})
+    # A text of the largest component is copied once per guest block, not once per home.
+    assert max(sum(r.id == i for r in rows) for i in range(40)) == 5
+
+
+def test_links_of_a_very_common_text_are_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        links = spark.range(1, 200_000).selectExpr("IF(id % 3 = 0, id, 0) AS a", "id + 1 AS b").repartition(8)
+        smallest = links.groupBy("a").agg(F.min("b").alias("root"))
+        joined = components._join_on_a(links, smallest)
+        assert len(joined.collect()) == 199_999
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan

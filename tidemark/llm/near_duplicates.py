@@ -8,8 +8,9 @@ candidates:
 
 1. Each band bucket compares its members with one of them. A likelihood test on the two
    sketches discards hopeless pairs; the others are verified on their full sets.
-2. Buckets that still hold texts of different components compare them exactly, block by
-   block inside the tasks, and return only links that join components.
+2. Buckets that still hold texts of different components compare those outside the largest
+   component with all others, block by block inside the tasks, and return only links that
+   join components.
 
 So copies never expand into all their pairs, yet texts that share a bucket are linked if
 their sets demand it. With 32 bands of 4 registers, two texts at similarity 0.75 share no
@@ -48,23 +49,28 @@ _SKETCH_BLOCK = 1 << 16
 
 
 def sketch_registers(sets: list[np.ndarray]) -> np.ndarray:
-    """SetSketch registers of each set, one row of bytes per set; zeros for an empty set."""
+    """SetSketch registers of each set, one row of bytes per set; zeros for an empty set.
+
+    A large set is sketched in parts, so memory beyond the sets stays within a block.
+    """
     registers = np.zeros((len(sets), REGISTERS), np.uint8)
-    filled = np.array([i for i, s in enumerate(sets) if len(s)], int)
+    parts = [(i, s[j : j + _SKETCH_BLOCK]) for i, s in enumerate(sets) for j in range(0, len(s), _SKETCH_BLOCK)]
     first = 0
-    while first < len(filled):
+    while first < len(parts):
         last, size = first, 0
-        while last < len(filled) and (last == first or size + len(sets[filled[last]]) <= _SKETCH_BLOCK):
-            size += len(sets[filled[last]])
+        while last < len(parts) and size + len(parts[last][1]) <= _SKETCH_BLOCK:
+            size += len(parts[last][1])
             last += 1
-        rows = filled[first:last]
-        starts = np.cumsum([0, *(len(sets[i]) for i in rows[:-1])])
-        hashes = np.concatenate([sets[i] for i in rows])
+        rows = [i for i, _ in parts[first:last]]
+        hashes = [part for _, part in parts[first:last]]
+        starts = np.cumsum([0, *(len(part) for part in hashes[:-1])])
+        hashes = np.concatenate(hashes)
         smallest = np.empty((len(rows), REGISTERS))
         for k, multiplier in enumerate(_MULTIPLIERS):
             smallest[:, k] = np.minimum.reduceat((hashes * multiplier) >> np.uint64(11), starts)
         exponential = -np.log1p(-(smallest + 0.5) / 2**53) / REGISTER_RATE
-        registers[rows] = np.clip(np.floor(1 - np.log(exponential) / np.log(REGISTER_BASE)), 0, 255)
+        values = np.clip(np.floor(1 - np.log(exponential) / np.log(REGISTER_BASE)), 0, 255).astype(np.uint8)
+        registers[rows] = merge_sketches(registers[rows], values)
         first = last
     return registers
 
@@ -151,6 +157,23 @@ def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _meetings(block_bytes: int):
+    """The blocks in which a text of a split bucket is compared, as pairs of a home and a guest block.
+
+    Every text has a home. Only texts outside the bucket's largest component travel: they visit
+    all homes, together with the others of their guest block. So the many texts that are
+    already joined aren't copied for each block, and a task holds two blocks at most.
+    """
+    blocks = lambda shingles: F.ceil(shingles * 8 / block_bytes).cast("int")
+    homes, guests = blocks(F.col("bucket_size")), blocks(F.col("bucket_size") - F.col("largest.size"))
+    own = lambda count: F.pmod(F.xxhash64("id"), count).cast("int")
+    pair = lambda home, guest: F.struct(home.alias("home"), guest.alias("guest"))
+    received = F.transform(F.sequence(F.lit(0), guests - 1), lambda guest: pair(own(homes), guest))
+    visited = F.transform(F.sequence(F.lit(0), homes - 1), lambda home: pair(home, own(guests)))
+    stays = F.col("component") == F.col("largest.component")
+    return F.when(stays, received).otherwise(F.array_distinct(F.concat(received, visited)))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Group documents whose shingle sets are similar, directly or through others.
 
@@ -158,7 +181,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     `doc_id`, `n_shingles`, `component_id` (the smallest id of the group) and `kept`
     (whether it is that id). Null, empty and blank texts have no shingles and link with
     nothing; a text of one to four words links only with the same word sequence. Rows
-    that share a `doc_id` count as one document with several texts.
+    that share a `doc_id` count as one document with several texts. A very long text takes
+    one task some ten times its size in memory, and time in proportion to its length.
     """
     sketches = stored(
         documents.select("doc_id", "text").mapInArrow(
@@ -167,13 +191,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "sketches",
     )
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = filled.groupBy("set_hash").agg(F.min("doc_id").alias("id"))
+    # Aggregates are stored before they are joined, so that Spark can split a key shared by very many rows.
+    classes = stored(
+        filled.groupBy("set_hash").agg(F.min("doc_id").alias("id"), F.count("doc_id").alias("n_texts")), "text_classes")
     distinct = stored(
-        filled.withColumnRenamed("doc_id", "id").join(classes, ["set_hash", "id"]).dropDuplicates(["set_hash"])
+        filled.withColumnRenamed("doc_id", "id").join(classes.select("set_hash", "id"), ["set_hash", "id"]).dropDuplicates(["set_hash"])
         .select("id", "n_shingles", "registers"),
         "distinct_texts",
     )
-    same = filled.join(classes, "set_hash").select(F.col("doc_id").alias("a"), F.col("id").alias("b")).where("a <> b")
+    same = (filled.join(classes.where("n_texts > 1"), "set_hash")
+            .select(F.col("doc_id").alias("a"), F.col("id").alias("b")).where("a <> b"))
 
     width = BAND_REGISTERS
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.struct(
@@ -181,14 +208,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = distinct.select("id", "n_shingles", F.inline(bands))
     # Flipping the id's bits by a mask of the band gives each band another hub in a group of similar texts.
     mask = F.xxhash64("band").bitwiseAND((1 << 63) - 1)
-    buckets = (
-        members.groupBy("band", "band_registers")
-        .agg(F.count("id").alias("n_members"), F.min(F.col("id").bitwiseXOR(mask)).alias("first"),
-             F.sum("n_shingles").alias("n_compared"))
-        .where("n_members > 1")
-        .select("band", "band_registers", "n_members", "n_compared", F.col("first").bitwiseXOR(mask).alias("hub"))
+    bucket = ["band", "band_registers"]
+    buckets = stored(
+        members.groupBy(*bucket)
+        .agg(F.count("id").alias("n_members"), F.min(F.col("id").bitwiseXOR(mask)).alias("first"))
+        .where("n_members > 1").select(*bucket, "n_members", F.col("first").bitwiseXOR(mask).alias("hub")),
+        "buckets",
     )
-    members = stored(members.join(buckets, ["band", "band_registers"]), "band_members")
+    members = stored(members.join(buckets, bucket), "band_members")
 
     sketch = lambda side: distinct.select(
         F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("registers").alias(f"registers_{side}"))
@@ -214,22 +241,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     joined = connected_components(links)
     members = members.where("n_members > 2").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    members = stored(members.select("id", "component", "band", "band_registers", "n_compared"), "labelled_members")
-    split = (
-        members.groupBy("band", "band_registers").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low <> high").select("band", "band_registers")
+    members = stored(members.select("id", "n_shingles", "component", *bucket), "labelled_members")
+    split = stored(
+        members.groupBy(*bucket, "component").agg(F.sum("n_shingles").alias("size")).groupBy(*bucket)
+        .agg(F.count("component").alias("n_components"), F.max(F.struct("size", "component")).alias("largest"),
+             F.sum("size").alias("size"))
+        .where("n_components > 1").select(*bucket, "size", "largest"),
+        "split_buckets",
     )
-    # Blocks keep a task's memory bounded: every pair of blocks of a large bucket meets in a group of its own.
-    blocks = F.ceil(F.col("n_compared") * 8 / COMPARED_BYTES).cast("int")
-    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
     rest = (
-        members.join(split, ["band", "band_registers"]).withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("id", "component", "band", "band_registers",
-                F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
-        .join(sets, "id")
-        .groupBy("band", "band_registers", "left", "right")
-        .applyInPandas(_compare_blocks, "a long, b long")
+        members.join(split.withColumnRenamed("size", "bucket_size"), bucket)
+        .select("id", "component", *bucket, F.inline(_meetings(COMPARED_BYTES)))
+        .join(sets, "id").groupBy(*bucket, "home", "guest").applyInPandas(_compare_blocks, "a long, b long")
     )
     components = connected_components(links.union(rest).union(same))
     component = F.coalesce("component", "doc_id")

@@ -1,11 +1,13 @@
 """Distinct word shingles of whole texts as 64-bit hashes, computed on Arrow buffers.
 
 Words are runs of bytes other than ASCII white space, with A-Z lower-cased. The work is
-vectorised over blocks of documents, so memory follows the block size, not the batch.
+vectorised over blocks of documents, and a text longer than a block is read in pieces. So
+memory follows the block size and the number of words, not the batch.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,6 +53,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         first = last
 
 
+@functools.cache
 def powers(base: np.uint64, count: int) -> np.ndarray:
     values = np.full(count, base, np.uint64)
     values[:1] = 1
@@ -58,21 +61,37 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and per row the offset of its first word (one more at the end)."""
-    inside = _IS_WORD[data]
-    starts = inside.copy()
-    starts[1:] &= ~inside[:-1]
-    edges = offsets[:-1][offsets[:-1] < len(data)]
-    starts[edges] = inside[edges]
-    ends = inside.copy()
-    ends[:-1] &= ~inside[1:]
-    edges = offsets[1:][offsets[1:] > 0] - 1
-    ends[edges] = inside[edges]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
-    hashes = (sums[ends + 1] - sums[starts]) * powers(_BASE_INVERSE, len(data))[starts]
-    return mix(hashes), np.searchsorted(starts, offsets)
+    """Hash of every word, and per row the offset of its first word (one more at the end).
+
+    A word's hash is a difference of running sums over its bytes. The sums go on from piece
+    to piece, so a word may be longer than a piece.
+    """
+    positions, before, after, scales = [], [], [], []
+    total = np.zeros(1, np.uint64)
+    for first in range(0, max(1, len(data)), BLOCK_BYTES):
+        piece = data[first : first + BLOCK_BYTES]
+        last = first + len(piece)
+        inside = _IS_WORD[piece]
+        starts, ends = inside.copy(), inside.copy()
+        starts[1:] &= ~inside[:-1]
+        starts[:1] &= first == 0 or not _IS_WORD[data[first - 1]]
+        ends[:-1] &= ~inside[1:]
+        ends[-1:] &= last == len(data) or not _IS_WORD[data[last]]
+        edges = offsets[:-1][(offsets[:-1] >= first) & (offsets[:-1] < last)] - first
+        starts[edges] = inside[edges]
+        edges = offsets[1:][(offsets[1:] > first) & (offsets[1:] <= last)] - first - 1
+        ends[edges] = inside[edges]
+        starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum((_LOWER[piece].astype(np.uint64) + np.uint64(1)) * powers(_BASE, BLOCK_BYTES)[: len(piece)], out=sums[1:])
+        sums = sums * np.uint64(pow(int(_BASE), first, 1 << 64)) + total
+        total = sums[-1:]
+        positions.append(starts + first)
+        before.append(sums[starts])
+        after.append(sums[ends + 1])
+        scales.append(powers(_BASE_INVERSE, BLOCK_BYTES)[starts] * np.uint64(pow(int(_BASE_INVERSE), first, 1 << 64)))
+    hashes = (np.concatenate(after) - np.concatenate(before)) * np.concatenate(scales)
+    return mix(hashes), np.searchsorted(np.concatenate(positions), offsets)
 
 
 def shingle_sets(texts: pa.Array, width: int = WORDS_PER_SHINGLE) -> Iterator[np.ndarray]:
