@@ -128,3 +128,19 @@ def test_daily_runs_resume_after_a_stop_and_end_like_one_single_run(spark, monke
     assert rows == [tuple(r) for r in daily_billing_runs(spark, sources, root, days).collect()]
     single = daily_billing_runs(spark, sources, tempfile.mkdtemp(prefix="pipeline-"), [RUN]).collect()
     assert [(r.report, r.row_count, r.total) for r in single] == [(r[1], r[3], r[4]) for r in rows[-2:]]
+
+
+def test_a_daily_run_writes_only_the_bills_that_changed_and_equals_a_full_recount(spark):
+    # Made-up bills: 400 old ones, then one that changes its owner and its far too large amount, and a stale version.
+    sources = _sources(spark)
+    bill = lambda b, owner, amount, day: (b, owner, amount, D(2024, 1, 10), None, T(2024, 1, 1), T(2024, 1, day), "s")
+    rows = [bill(b, 1 + b % 2, 0.1 * b, 2) for b in range(400)] + [bill(900, 3, float("inf"), 2), bill(901, 3, 1e300, 2)]
+    changed = [bill(900, 2, 0.3, 9), bill(901, 1, 7.7, 9), bill(5, 1, 99.0, 9), (6, 3, 1.0, None, None, T(2024, 1, 9), T(2024, 1, 1), "s")]
+    sources["billing"] = spark.createDataFrame(rows + changed, sources["billing"].schema)
+    root = tempfile.mkdtemp(prefix="pipeline-")
+    daily = daily_billing_runs(spark, sources, root, [T(2024, 1, 4, 4, 30), RUN]).collect()
+    single = daily_billing_runs(spark, sources, tempfile.mkdtemp(prefix="pipeline-"), [RUN]).collect()
+    assert [tuple(r)[3:] for r in daily[2:]] == [tuple(r)[3:] for r in single]
+    files = [spark.read.parquet(path) for path in glob.glob(f"{root}/**/*.parquet", recursive=True) if "/landing/" not in path]
+    written = sum(rows.count() for rows in files if "billing_id" in rows.columns)
+    assert written == 402 + 2 * 3

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import format_label, parse_ntz
-from tidemark.operators.snapshot import as_of, latest_per_key, merge_snapshot
+from tidemark.operators.snapshot import as_of, latest_per_key, merge_snapshot, prune_for
 from tidemark.operators.union import union_by_name
+from tidemark.plans.bill_totals import BillTotals
 from tidemark.plans.extract import (
     DAILY_RUN,
     EXTRACT_BATCH,
@@ -32,7 +33,7 @@ from tidemark.plans.extract import (
     backup_tables,
     extracted_rows,
 )
-from tidemark.plans.reports import avg_bill_by_tier, late_payment_report, rating_by_connection
+from tidemark.plans.reports import avg_bill_from_totals, late_payments_from_totals, rating_by_connection
 from tidemark.plans.snapshots import _latest_sql, current_bills, current_customers
 from tidemark.session import workspace
 from tidemark.sources.bucketed_store import BucketedStore
@@ -58,6 +59,9 @@ REPORT_FIGURES = {
     AMOUNT_REPORT: ("plan_tier string, average_bill_amount double", "average_bill_amount"),
 }
 
+#: Columns, besides the key, that the billing reports read from customers and plans.
+REPORT_COLUMNS = {"customer_information": ("value_segment", "connection_type"), "plans": ()}
+
 #: Display headers of the published reports.
 AVG_BILL_HEADERS = {"plan_tier": "Plan Tier", "average_bill_amount": "Average Bill Amount"}
 RATING_HEADERS = {"connection_type": "Connection Type", "average_rating": "Average Rating"}
@@ -92,8 +96,9 @@ def billing_reports_run(
 ) -> DataFrame:
     """Back up every source, then publish both billing reports over all rows landed so far.
 
-    The current bills, customers and plans are kept under ``root`` from run to run, and each
-    run merges its deltas into them. ``history`` holds rows landed before the first run.
+    The current customers and plans and the bill totals of each customer are kept under ``root``
+    from run to run, and each run merges its deltas into them. ``history`` holds rows landed
+    before the first run.
     """
     sources = open_sources(spark, sources)
     run_ts = parse_ntz(run_ts)
@@ -101,18 +106,23 @@ def billing_reports_run(
     landing = Landing(spark, f"{root}/landing", control=control)
     results = {r.table_name: r for r in backup_tables(landing, sources, run_ts, parallelism=len(sources))}
 
-    def snapshot(table: str) -> DataFrame:
+    def advance(table: str) -> DataFrame:
         delta = extracted_rows(landing, sources[table], results[table]).drop(EXTRACT_BATCH)
-        store = BucketedStore(spark, f"{root}/snapshots/{table}", sources[table].schema, KEYS[table])
-        return advance_snapshot(store, delta, history[table] if history else None, label)
-
-    # The three snapshots, and then the two reports, are independent Spark jobs; they
+        before = history[table] if history else None
+        if table == "billing":
+            return BillTotals(spark, f"{root}/bill_totals").advance(delta, label, before)
+        # Only what the reports read, and the columns ranked before it, is kept.
+        delta = prune_for(delta, [KEYS[table]], "updated_at", ("batch_id",), REPORT_COLUMNS[table])
+        store = BucketedStore(spark, f"{root}/snapshots/{table}", delta.schema, KEYS[table])
+        return advance_snapshot(store, delta, before.select(*delta.columns) if history else None, label)
+
+    # The totals and snapshots, and then the two reports, are independent Spark jobs; they
     # run side by side so a cluster is not left idle between them.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        bills, customers, plans = pool.map(snapshot, ("billing", "customer_information", "plans"))
+        totals, customers, plans = pool.map(advance, ("billing", "customer_information", "plans"))
         reports = (
-            (LATE_REPORT, late_payment_report(bills, customers), None),
-            (AMOUNT_REPORT, avg_bill_by_tier(bills, customers, plans), AVG_BILL_HEADERS),
+            (LATE_REPORT, late_payments_from_totals(totals, customers), None),
+            (AMOUNT_REPORT, avg_bill_from_totals(totals, customers, plans), AVG_BILL_HEADERS),
         )
         futures = [(name, pool.submit(publish, report, f"{root}/reports", name, label, headers))
                    for name, report, headers in reports]
