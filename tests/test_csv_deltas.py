@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import io
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
 from tidemark.session import workspace
-from tidemark.sources.csv_deltas import BadRecordsError, header_drift, load_csv_deltas, validate_deltas
+from tidemark.sources.csv_deltas import BadRecordsError, header_drift, load_csv_deltas, parse_lines, validate_deltas
 
 NULLS = {"", "NA", "NULL", "None", "nan"}
 TYPES = {
@@ -217,3 +218,18 @@ def test_byte_order_mark_before_the_header_is_ignored(spark):
                                   "file_key string, table_name string, batch_label string, content string")
     good, _ = load_csv_deltas(files, "billing")
     assert [(r.billing_id, r.customer_id) for r in good.collect()] == [(7, 8)]
+
+
+def test_records_are_handed_on_before_all_lines_are_read():
+    taken = []
+
+    def batches():
+        for number in range(40):
+            taken.append(number)
+            lines = [f'{number},"two\n', 'lines"\n'] * 1000
+            yield pd.DataFrame({"file_key": "f", "table_name": "t", "batch_label": "l", "first_record": 0, "header": None,
+                                "line_no": range(number * 2000, number * 2000 + 2000), "line": lines})
+
+    frames = parse_lines(batches())
+    assert len(next(frames)) <= 5000 and len(taken) < 10
+    assert [r for f in frames for r in f["fields"]][-1] == ["39", "two\nlines"]

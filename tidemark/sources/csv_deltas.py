@@ -2,7 +2,7 @@
 
 Input is one row per file: ``(file_key, table_name, batch_label, content)``, a table of
 landed file contents. Files are spread over tasks; each
-file's text is split into records by Python's ``csv`` module inside
+file's lines are read into records by Python's ``csv`` module inside
 ``mapInPandas`` (quoted fields may hold commas, line breaks and doubled quotes), and
 everything after that runs as JVM expressions:
 
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -49,6 +50,9 @@ PASS_THROUGH = [("remarks", "string")]
 
 RECORD_SCHEMA = ("file_key string, table_name string, batch_label string, record_no int, "
                  "header array<string>, fields array<string>")
+_RECORD_COLUMNS = ["file_key", "table_name", "batch_label", "record_no", "header", "fields"]
+#: Parsed records are handed on in frames of at most this many records, or about as many characters.
+_BATCH_RECORDS, _BATCH_CHARACTERS = 5000, 4_000_000
 
 _WHOLE = r"^\s*[+-]?\d+(\.0*)?\s*$"
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -65,29 +69,50 @@ class BadRecordsError(ValueError):
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _split(content: str) -> list[list[str]]:
+def with_lines(texts: DataFrame) -> DataFrame:
+    """Lines of each row's ``content``, in order and with their line breaks, as :func:`parse_lines` takes them.
+
+    A text reaches Python line by line, so its size doesn't matter there.
+    """
+    # Only the first line carries the header, so that it isn't copied for every line.
+    return texts.select(
+        "file_key", "table_name", "batch_label", "first_record", "header",
+        F.posexplode(F.split(F.coalesce("content", F.lit("")), r"(?<=\n)")).alias("line_no", "line")
+    ).withColumn("header", F.when(F.col("line_no") == 0, F.col("header")))
+
+
+def parse_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Records of texts given by their lines; a text without a header starts with it."""
     csv.field_size_limit(sys.maxsize)  # the default refuses fields of over 131,072 characters
-    return [row for row in csv.reader(io.StringIO(content, newline="")) if row]
-
-
-def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out: dict[str, list] = {k: [] for k in ("file_key", "table_name", "batch_label", "record_no",
-                                                 "header", "fields")}
-        for key, table, label, content in zip(pdf["file_key"], pdf["table_name"], pdf["batch_label"],
-                                              pdf["content"]):
-            rows = _split((content or "").removeprefix("\ufeff")) or [[]]
-            header = rows[0]
-            for i, rec in enumerate(rows):
-                out["file_key"].append(key)
-                out["table_name"].append(table)
-                out["batch_label"].append(label)
-                out["record_no"].append(i)
-                out["header"].append(header)
-                out["fields"].append(rec)
-        # An empty frame cannot carry the list columns through Arrow.
-        if out["file_key"]:
-            yield pd.DataFrame(out)
+    text_no = 0
+
+    def text_of(line) -> int:
+        nonlocal text_no
+        text_no += line.line_no == 0
+        return text_no
+
+    def records() -> Iterator[tuple]:
+        for _, lines in itertools.groupby((line for pdf in batches for line in pdf.itertuples()), text_of):
+            first = next(lines)
+            parts = (part for line in itertools.chain([first], lines) for part in io.StringIO(line.line, newline=""))
+            rows = (row for row in csv.reader(parts) if row)
+            header = first.header
+            if header is None:
+                header = next(rows, [])
+                rows = itertools.chain([header], rows)
+            for number, row in enumerate(rows, first.first_record):
+                yield first.file_key, first.table_name, first.batch_label, number, header, row
+
+    out, size = [], 0
+    for record in records():
+        out.append(record)
+        size += sum(map(len, record[-1]))
+        if len(out) == _BATCH_RECORDS or size > _BATCH_CHARACTERS:
+            yield pd.DataFrame(out, columns=_RECORD_COLUMNS)
+            out, size = [], 0
+    # An empty frame cannot carry the list columns through Arrow.
+    if out:
+        yield pd.DataFrame(out, columns=_RECORD_COLUMNS)
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
@@ -97,8 +122,10 @@ def distinct_files(files: DataFrame) -> DataFrame:
 
 def split_files(files: DataFrame) -> DataFrame:
     """One row per record with its file's header and raw fields; record 0 is the header itself."""
-    return distinct_files(files).select("file_key", "table_name", "batch_label", "content").mapInPandas(
-        _records, RECORD_SCHEMA)
+    content = F.when(F.startswith("content", F.lit("\ufeff")), F.expr("substring(content, 2)")).otherwise(F.col("content"))
+    texts = distinct_files(files).select("file_key", "table_name", "batch_label", content.alias("content"),
+                                         F.lit(0).alias("first_record"), F.lit(None).cast("array<string>").alias("header"))
+    return with_lines(texts).mapInPandas(parse_lines, RECORD_SCHEMA)
 
 
 def split_records(files: DataFrame) -> DataFrame:
