@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.sources.csv_deltas import RECORD_SCHEMA
+from tidemark.sources.csv_deltas import RECORD_SCHEMA, parse_lines, with_lines
 
 LABEL_PATTERN = r"(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})"
 
@@ -82,17 +82,6 @@ def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield out.astype({"inner_end": "Int64"})
 
 
-def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    csv.field_size_limit(sys.maxsize)
-    for pdf in batches:
-        for piece in pdf.itertuples():
-            fields = [row for row in csv.reader(io.StringIO(piece.content, newline="")) if row]
-            yield pd.DataFrame({
-                "file_key": piece.file_key, "table_name": piece.table_name, "batch_label": piece.batch_label,
-                "record_no": range(piece.first_record, piece.first_record + len(fields)),
-                "header": [piece.header] * len(fields), "fields": fields})
-
-
 def file_pieces(spark: SparkSession, path: str) -> DataFrame:
     """Pieces of the files under ``path``: at most one Arrow batch of lines each, in order of ``block`` and ``part``."""
     lines = spark.read.option("lineSep", "\n").text(path).select(
@@ -150,10 +139,9 @@ def read_csv_records(spark: SparkSession, path: str, table: str, pieces_path: st
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list("end")), lambda e: e["text"]), "\n").alias("ending"))
     )
     own = F.expr("if(inside, substring(content, inner_end + 1), content)")
-    return (
+    return with_lines(
         placed.where("begun > 0").join(ends, ["file_key", "block", "part"], "left")
         .select("file_key", F.lit(table).alias("table_name"),
                 F.regexp_extract("file_key", label_pattern, 1).alias("batch_label"),
                 "first_record", "header", F.concat_ws("\n", own, "ending").alias("content"))
-        .mapInPandas(_parse, RECORD_SCHEMA)
-    )
+    ).mapInPandas(parse_lines, RECORD_SCHEMA)
