@@ -31,6 +31,13 @@ def _range(key: str, ranges: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(ranges)).alias("range")
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once and read back, so that several looks at them don't compute them again."""
+    path = workspace(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def range_digests(rows: DataFrame, key: str, columns: list[str], ranges: int) -> DataFrame:
     """Per key range its row count and a digest that doesn't depend on the order of rows."""
     # Spark's hash skips nulls, so their places are hashed as well.
@@ -52,9 +59,7 @@ def differing_rows(source: DataFrame, landed: DataFrame, key: str, ignore: tuple
     same = [ours[c].eqNullSafe(theirs[c]) for c in ("n", "parity", "total")]
     unequal = ours.join(theirs, "range", "full").where(~(same[0] & same[1] & same[2])).select("range")
     # Held as a table: with few differences it is small and broadcast, with many it is joined like any other.
-    path = workspace(source.sparkSession, "unequal_ranges")
-    unequal.write.parquet(path)
-    unequal = source.sparkSession.read.schema(unequal.schema).parquet(path)
+    unequal = _stored(unequal, "unequal_ranges")
 
     def suspects(side: DataFrame, name: str) -> DataFrame:
         rows = side.select(key, _range(key, ranges), F.struct(*columns).alias(name))
@@ -87,13 +92,13 @@ def resync(landing: Landing, source: DataFrame, table: str, key: str, run_ts: dt
 
     Missing and outdated rows land as batch ``label``, which must be later than all others, and
     deleted keys are recorded beside the history, so that :func:`landed_state` leaves them out.
+    The source is read once, so that both comparisons see the same rows.
     Raises :class:`ResyncError` if a second comparison still finds a difference. Repeating a
     stopped repair with the same label completes it.
     """
     spark = landing.spark
-    path = workspace(spark, "resync")
-    differing_rows(source, landed_state(landing, table, key, source), key).write.parquet(path)
-    found = spark.read.schema(f"{key} {source.schema[key].dataType.simpleString()}, status string, differing array<string>").parquet(path)
+    source = _stored(source, "source_rows")
+    found = _stored(differing_rows(source, _stored(landed_state(landing, table, key, source), "landed_rows"), key), "resync")
     counts = {r.status: r["count"] for r in found.groupBy("status").count().collect()}
     repaired = counts.get("missing", 0) + counts.get("outdated", 0)
     if repaired:
@@ -103,7 +108,7 @@ def resync(landing: Landing, source: DataFrame, table: str, key: str, run_ts: dt
     if counts.get("deleted"):
         deleted = found.where("status = 'deleted'").select(key, F.lit(label).alias("deleted_in"))
         deleted.write.mode("overwrite").parquet(f"{landing.root}/{table}_deleted/run={label}")
-    left = differing_rows(source, landed_state(landing, table, key, source), key)
-    if counts and not left.isEmpty():
+    if counts and not differing_rows(
+            source, _stored(landed_state(landing, table, key, source), "repaired_rows"), key).isEmpty():
         raise ResyncError(f"{table} still differs from its source after repair {label}")
     return found
